@@ -48,35 +48,37 @@ def price_tier_expr(price: Column) -> Column:
 
 @pandas_udf(T.DoubleType())
 def weighted_mean_udaf(value: pd.Series, weight: pd.Series) -> float:
-    """Weighted mean sum(value * weight) / sum(weight); NULL when the weights
-    sum to 0.  Inputs may be pre-combined (one row per distinct value with its
-    summed weight) without changing the result."""
-    w = weight.astype("float64")
-    total = w.sum()
+    """Weighted mean sum(value * weight) / sum(weight), computed in decimal
+    arithmetic; NULL when the weights sum to 0.  Inputs may be pre-combined
+    (one row per distinct value with its summed weight) without changing the
+    result."""
+    total = sum(int(w) for w in weight)
     if total == 0:
         return None
-    return float((value.astype("float64") * w).sum() / total)
+    num = sum(Decimal(v) * int(w) for v, w in zip(value, weight))
+    return float(num / total)
 
 
 @pandas_udf(T.DoubleType())
 def median_from_counts_udaf(value: pd.Series, count: pd.Series) -> float:
     """Exact median (mean of the two middle values for an even count) of a
     multiset given as distinct values with their multiplicities."""
-    df = pd.DataFrame({"v": value.astype("float64"), "c": count.astype("int64")})
-    df = df[df["c"] > 0].sort_values("v")
-    n = int(df["c"].sum())
+    pairs = sorted((Decimal(v), int(c)) for v, c in zip(value, count) if int(c) > 0)
+    n = sum(c for _, c in pairs)
     if n == 0:
         return None
-    cum = df["c"].cumsum().to_numpy()
-    vals = df["v"].to_numpy()
 
-    def at(k: int) -> float:  # k-th smallest, 0-based
-        import numpy as np
-        return float(vals[int(np.searchsorted(cum, k + 1))])
+    def at(k: int) -> Decimal:  # k-th smallest, 0-based
+        seen = 0
+        for v, c in pairs:
+            seen += c
+            if k < seen:
+                return v
+        raise IndexError(k)
 
     if n % 2:
-        return at(n // 2)
-    return (at(n // 2 - 1) + at(n // 2)) / 2.0
+        return float(at(n // 2))
+    return float((at(n // 2 - 1) + at(n // 2)) / 2)
 
 
 def _add_months(d: _dt.date, k: int) -> _dt.date:

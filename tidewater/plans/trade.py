@@ -143,8 +143,8 @@ def member_weighted_price(spark: SparkSession, base: str) -> DataFrame:
     per_price = per_price.checkpoint()
     counts = per_price.groupBy("member_id").agg(F.sum("n").cast("bigint").alias("n_lines"))
     user = per_price.groupBy("member_id").agg(
-        weighted_mean_udaf(F.col("unit_price").cast("double"), F.col("qty")).alias("weighted_price"),
-        median_from_counts_udaf(F.col("unit_price").cast("double"), F.col("n")).alias("median_price"))
+        weighted_mean_udaf(F.col("unit_price"), F.col("qty")).alias("weighted_price"),
+        median_from_counts_udaf(F.col("unit_price"), F.col("n")).alias("median_price"))
     return counts.join(user, "member_id")
 
 
