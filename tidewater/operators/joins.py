@@ -28,7 +28,8 @@ def asof_join(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_t
     bucket = lambda c: F.floor(F.unix_micros(F.col(c)) / F.lit(tol_us)).cast(T.LongType())
     payload = F.struct(F.col(right_ts).alias("_ts"),
                        *[F.col(c).alias(f"{prefix}{c}") for c in right_cols])
-    r = (right.select(F.col(key).alias("_k"), F.col(right_ts).alias("_t"),
+    # A NULL key matches nothing, so right rows without one are never candidates.
+    r = (right.where(F.col(key).isNotNull()).select(F.col(key).alias("_k"), F.col(right_ts).alias("_t"),
                       F.lit(0).alias("_kind"), F.col(right_tie).cast("string").alias("_tie"),
                       payload.alias("_payload"), F.explode(F.array(
                           bucket(right_ts), bucket(right_ts) + 1)).alias("_b")))
