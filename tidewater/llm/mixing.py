@@ -33,10 +33,10 @@ class Settings:
     ``labels`` bounds the languages and topics, whose factors the driver holds;
     sources have no bound."""
 
-    flatten: float = 0.8
+    flatten: float = 0.9
     topics: int = 8
     labels: int = 10_000
-    most: float = 3.0
+    most: float = 2.0
     rounds: int = 15
     precision: float = 0.01
     seed: int = 17
