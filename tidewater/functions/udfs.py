@@ -23,19 +23,14 @@ TOP_TIER = "luxury"
 UNKNOWN_TIER = "unknown"
 
 
-def _tier_of(price) -> str:
-    if price is None or pd.isna(price):
-        return UNKNOWN_TIER
-    for label, upper in PRICE_TIERS:
-        if price < upper:
-            return label
-    return TOP_TIER
-
-
 @pandas_udf(T.StringType())
 def price_tier_udf(price: pd.Series) -> pd.Series:
     """The price-tier rule as a vectorised scalar function."""
-    return price.map(_tier_of)
+    tier = pd.Series(TOP_TIER, index=price.index)
+    known = price.notna()
+    for label, upper in reversed(PRICE_TIERS):
+        tier[known & (price.where(known, upper) < upper)] = label
+    return tier.where(known, UNKNOWN_TIER)
 
 
 def price_tier_expr(price: Column) -> Column:

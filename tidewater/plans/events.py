@@ -312,8 +312,11 @@ def sketch_weekly_devices(spark: SparkSession, base: str, lg_k: int = 14) -> Dat
     weekly = hll_merge(daily.withColumn("week_start", F.date_trunc("week", "event_date")
                                         .cast("date")), ["week_start", "platform"])
     counts = (ev.groupBy(F.date_trunc("week", "event_date").cast("date").alias("week_start"),
-                         "platform").agg(F.count("*").alias("exact_events")))
-    return (weekly.join(counts, ["week_start", "platform"], "left")
+                         F.col("platform").alias("_platform"))
+                .agg(F.count("*").alias("exact_events"))
+                .withColumnRenamed("week_start", "_week"))
+    same = (F.col("week_start") == F.col("_week")) & F.col("platform").eqNullSafe(F.col("_platform"))
+    return (weekly.join(counts, same)
                   .select("week_start", "platform",
                           F.col("estimate").cast("bigint").alias("approx_devices"),
                           "exact_events"))

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from tidewater import session
 from tidewater.functions import cleaning as C
 from tidewater.sources.tables import read_table
+from tidewater.sources.maintenance import row_digest
 from tidewater.sources.tables_io import write_table
 
 GENDERS = ["M", "F", "U"]
@@ -115,7 +116,7 @@ def check_keys_references(spark: SparkSession, base: str) -> DataFrame:
     orders, lines, pays = t("trade_orders"), t("order_details"), t("pay_flows")
     members, skus, track = t("member_profiles"), t("sku_catalog"), t("track_logs")
     versions = (orders.groupBy("order_id", "updated_at")
-                      .agg(F.count_distinct(F.sha2(F.to_json(F.struct(*orders.columns)), 256))
+                      .agg(F.count_distinct(row_digest(orders.columns))
                            .alias("_k"))
                       .where(F.col("_k") > 1)
                       .agg(F.count("*").cast("bigint").alias("n_violations"))
@@ -174,8 +175,7 @@ def reconcile_partitions(source: DataFrame, copy: DataFrame, partition_col: str)
     cols = source.columns
 
     def counts(df: DataFrame, side: str) -> DataFrame:
-        digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
-        return df.groupBy(partition_col, digest.alias("_row")).agg(F.count("*").alias(side))
+        return df.groupBy(partition_col, row_digest(cols).alias("_row")).agg(F.count("*").alias(side))
 
     a, b = counts(source, "_a"), counts(copy.select(*cols), "_b")
     j = a.join(b, [a[partition_col].eqNullSafe(b[partition_col]), a["_row"] == b["_row"]],

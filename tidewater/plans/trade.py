@@ -26,14 +26,12 @@ from tidewater.sources.tables_io import write_table
 
 
 def area_lookup(spark: SparkSession, base: str) -> DataFrame:
-    """City code -> city name, province code and province name.  The area
-    table is a fixed code list (a few hundred rows), so it is broadcast."""
+    """City code -> city name, province code and province name."""
     a = read_table(spark, base, "area_codes")
     p = a.select(F.col("area_code").alias("_pc"), F.col("area_name").alias("province_name"))
-    return F.broadcast(
-        a.join(F.broadcast(p), a["parent_code"] == p["_pc"], "left")
-         .select("area_code", F.col("area_name").alias("city_name"),
-                 F.col("parent_code").alias("province_code"), "province_name"))
+    return a.join(p, a["parent_code"] == p["_pc"], "left").select(
+        "area_code", F.col("area_name").alias("city_name"),
+        F.col("parent_code").alias("province_code"), "province_name")
 
 
 def order_line_wide(spark: SparkSession, base: str) -> DataFrame:
@@ -226,7 +224,8 @@ def monthly_gmv_change(spark: SparkSession, base: str) -> DataFrame:
     return j.select("province_code", F.date_format("m", "yyyy-MM").alias("month"), "gmv",
                     "prev_gmv",
                     F.when(F.col("prev_gmv") != 0,
-                           ((F.col("gmv") - F.col("prev_gmv")) / F.col("prev_gmv")).cast("double"))
+                           (F.col("gmv") - F.col("prev_gmv")).cast("double")
+                           / F.col("prev_gmv").cast("double"))
                      .alias("change_pct"))
 
 
@@ -242,7 +241,7 @@ def province_contribution(spark: SparkSession, base: str, top: int = 10) -> Data
     order = Window.orderBy(F.col("gmv").desc(), F.col("province_code").asc_nulls_last())
     ranked = g.withColumn("_r", F.row_number().over(order))
     shown = (ranked.where(F.col("_r") <= top)
-                   .join(F.broadcast(names), "province_code", "left")
+                   .join(names, "province_code", "left")
                    .select(F.col("_r").alias("rank_no"), "province_code",
                            F.when(F.col("province_code").isNull(), F.lit("unknown"))
                             .otherwise(F.col("province_name")).alias("province_name"), "gmv"))

@@ -36,14 +36,17 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).  Only
-    when neither is set, as in a local test session, a fresh folder is created
-    and registered as the checkpoint folder.
+    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).  When
+    neither is set, a local session gets a fresh folder, registered as the
+    checkpoint folder; on a cluster that is an error, since no other machine
+    would see it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tidewater-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root

@@ -26,23 +26,23 @@ def ingest_json_lines(spark: SparkSession, path: str, schema: T.StructType,
                       timestamp_format: str = ISO_TIMESTAMP) -> DataFrame:
     """Parse JSON-lines text with a declared schema (no inference).
 
-    A line that is not a JSON object of the declared types is kept: its
+    A line that is not one JSON object of the declared types is kept: its
     ``corrupt_col`` holds the raw line and every typed column is NULL (Spark
-    would otherwise keep the fields it could parse).  Valid lines have
-    ``corrupt_col`` NULL.
+    would otherwise keep the fields it could parse, read a number as text and
+    make several rows of an array).  Valid lines have ``corrupt_col`` NULL;
+    empty lines are skipped.
     """
     full = T.StructType(schema.fields + [T.StructField(corrupt_col, T.StringType(), True)])
-    raw = (spark.read.schema(full)
-           .option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", corrupt_col)
-           .option("timestampFormat", timestamp_format)
-           .json(path))
-    bad = F.col(corrupt_col).isNotNull()
-    return raw.select(*[F.when(~bad, F.col(f.name)).alias(f.name) for f in schema.fields],
-                      F.col(corrupt_col))
-
-
-def write_json_lines(df: DataFrame, path: str, timestamp_format: str = ISO_TIMESTAMP) -> None:
-    """Write rows as JSON lines with microsecond ISO-8601 timestamps."""
-    df.write.mode("overwrite").option("timestampFormat", timestamp_format) \
-      .option("ignoreNullFields", "true").json(path)
+    lines = spark.read.text(path).where(F.trim("value") != "") \
+        .select("value", F.try_parse_json("value").alias("_any"))
+    kind = lambda part: F.coalesce(F.schema_of_variant(part), F.lit("VOID"))
+    ok = kind(F.col("_any")).startswith("OBJECT")
+    for field in schema.fields:
+        if isinstance(field.dataType, T.StringType):
+            ok &= kind(F.try_variant_get("_any", f"$.{field.name}", "variant")).isin("STRING", "VOID")
+    parsed = lines.select("value", ok.alias("_ok"), F.from_json("value", full, {
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt_col,
+        "timestampFormat": timestamp_format}).alias("_row"))
+    good = F.col("_ok") & F.col(f"_row.{corrupt_col}").isNull()
+    return parsed.select(*[F.when(good, F.col(f"_row.{f.name}")).alias(f.name) for f in schema.fields],
+                         F.when(~good, F.col("value")).alias(corrupt_col))

@@ -15,22 +15,25 @@ from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                mode: str = "overwrite") -> None:
+                mode: str = "overwrite", arranged: bool = False) -> None:
     """Write ``df`` as Parquet under ``path``, partitioned by ``partition_by``.
 
-    The rows are clustered by the partition columns first, so each task writes
-    one file per partition value instead of one per value it happens to hold.
+    The rows are first rebalanced by the partition columns: small partitions
+    are written by one task each, and adaptive execution splits a large one
+    over as many tasks as its size asks for.  Rows that are ``arranged``
+    already keep their place and order.
     """
     w = df
-    if partition_by:
-        w = df.repartition(*[F.col(c) for c in partition_by])
+    if partition_by and not arranged:
+        w = df.hint("rebalance", *[F.col(c) for c in partition_by])
     writer = w.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def publish_version(df: DataFrame, table_root: str, partition_by: Sequence[str] = ()) -> str:
+def publish_version(df: DataFrame, table_root: str, partition_by: Sequence[str] = (),
+                    arranged: bool = False) -> str:
     """Write ``df`` as a new version of the table at ``table_root`` and then
     switch readers to it by rewriting the one-row ``_current`` pointer.
 
@@ -39,7 +42,7 @@ def publish_version(df: DataFrame, table_root: str, partition_by: Sequence[str]
     """
     spark = df.sparkSession
     version = f"{table_root.rstrip('/')}/v={uuid.uuid4().hex[:16]}"
-    write_table(df, version, partition_by)
+    write_table(df, version, partition_by, arranged=arranged)
     spark.createDataFrame([(version,)], "version string") \
          .coalesce(1).write.mode("overwrite").parquet(f"{table_root.rstrip('/')}/_current")
     return version
@@ -53,7 +56,3 @@ def current_version(spark: SparkSession, table_root: str) -> str:
 def read_current(spark: SparkSession, table_root: str) -> DataFrame:
     """The version of ``table_root`` its pointer names."""
     return spark.read.parquet(current_version(spark, table_root))
-
-
-def new_table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:8]}"
