@@ -9,7 +9,7 @@ import math
 import duckdb
 
 TABLES = ["track_logs", "trade_orders", "order_details", "pay_flows", "member_profiles",
-          "member_changes", "sku_catalog", "area_codes", "service_logs", "table_lineage"]
+          "member_changes", "sku_catalog", "sku_changes", "area_codes", "service_logs", "table_lineage"]
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:

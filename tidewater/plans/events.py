@@ -46,7 +46,7 @@ def first_copies(track: DataFrame) -> DataFrame:
     pick is stable anyway."""
     return earliest_per_key(track, ["log_id"], "arrival_time",
                             F.col("event_time").asc_nulls_last(), F.col("dt"),
-                            F.col("props").asc_nulls_last())
+                            *[F.col(c).asc_nulls_last() for c in ("props", "member_id", "sku_id")])
 
 
 def clean_events(track: DataFrame) -> DataFrame:

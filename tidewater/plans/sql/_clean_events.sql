@@ -8,5 +8,6 @@ ev AS (
               THEN event_time ELSE arrival_time END AS ets
   FROM track_logs
   QUALIFY row_number() OVER (PARTITION BY log_id
-                             ORDER BY arrival_time, event_time NULLS LAST, dt, props NULLS LAST) = 1
+                             ORDER BY arrival_time, event_time NULLS LAST, dt, props NULLS LAST,
+                                      member_id NULLS LAST, sku_id NULLS LAST) = 1
 )

@@ -77,6 +77,12 @@ SKU_CATALOG = _schema(
     ("sku_status", T.StringType()), ("created_at", T.TimestampType()),
 )
 
+SKU_CHANGES = _schema(
+    ("binlog_offset", T.LongType()), ("sku_id", T.LongType()),
+    ("op", T.StringType()), ("change_time", T.TimestampType()),
+    ("list_price", MONEY), ("sku_status", T.StringType()),
+)
+
 AREA_CODES = _schema(
     ("area_code", T.IntegerType()), ("area_name", T.StringType()),
     ("parent_code", T.IntegerType()), ("area_level", T.ByteType()),
@@ -101,6 +107,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "member_profiles": MEMBER_PROFILES,
     "member_changes": MEMBER_CHANGES,
     "sku_catalog": SKU_CATALOG,
+    "sku_changes": SKU_CHANGES,
     "area_codes": AREA_CODES,
     "service_logs": SERVICE_LOGS,
     "table_lineage": TABLE_LINEAGE,
