@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.plans.trade import dws_trade_daily
 from tidewater.sources.files import ingest_json_lines
 from tidewater.sources.maintenance import compact_partitions, incremental_load, row_digest
 from tidewater.sources.tables_io import publish_version, write_table
@@ -84,3 +85,12 @@ def test_lines_of_wrong_type_stay_raw(spark):
     assert sorted(r["corrupt_record"] for r in got if r["corrupt_record"]) == sorted(
         lines[i] for i in (1, 2, 3, 6, 7))
     assert [(r["name"], r["n"]) for r in got if r["name"]] == [("a", 5)]
+
+
+def test_daily_summary_rerun_replaces_only_its_days(spark, sf_small):
+    table = f"{_folder()}/trade_daily"
+    first = sorted(map(str, dws_trade_daily(spark, sf_small, table).collect()))
+    other = spark.read.parquet(table).limit(1).withColumn("dt", F.lit("1999-01-01").cast("date"))
+    write_table(other, table, ["dt"])
+    again = sorted(map(str, dws_trade_daily(spark, sf_small, table).collect()))
+    assert len(again) == len(first) + 1 and set(first) < set(again)

@@ -80,12 +80,13 @@ DWS_COLUMNS = ["dt", "province_code", "category1", "n_orders", "n_buyers", "quan
                "line_amount"]
 
 
-def dws_trade_daily(spark: SparkSession, base: str) -> DataFrame:
-    """Write the daily trade summary partitioned by ``dt``; a rerun replaces
-    only the days it produces (dynamic partition overwrite)."""
+def dws_trade_daily(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """Write the daily trade summary to the folder ``table`` (a new one by
+    default), partitioned by ``dt``; a rerun replaces only the days it produces
+    (dynamic partition overwrite)."""
     session.configure(spark)
     daily = trade_daily(order_line_wide(spark, base))
-    out = session.run_folder(spark, "dws_trade_daily")
+    out = table or session.run_folder(spark, "dws_trade_daily")
     write_table(daily, out, ["dt"])
     return spark.read.parquet(out).select(*DWS_COLUMNS)
 

@@ -2,9 +2,8 @@
 partition-exact reloads of them.
 
 Reloads use the SQL a warehouse team writes: a dynamic partition overwrite
-for the partitions that receive rows, and a static ``INSERT OVERWRITE ...
-PARTITION`` of an empty result for named partitions that receive none, so
-those are cleared too.  Rerunning a reload with the same input leaves the
+for the partitions that receive rows, and one ``ALTER TABLE ... DROP PARTITION``
+for all named partitions that receive none.  Rerunning a reload with the same input leaves the
 same table.
 """
 
@@ -15,7 +14,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def unique_name(prefix: str) -> str:
@@ -74,11 +72,6 @@ def overwrite_partitions(spark: SparkSession, table: str, rows: DataFrame, parti
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prior)
     missing = [v for v in values if v not in present]
     if missing:
-        data_schema = [f for f in spark.table(table).schema.fields if f.name != partition_col]
-        empty = f"_empty_{unique_name('rows')}"
-        spark.createDataFrame([], T.StructType(data_schema)).createOrReplaceTempView(empty)
-        for v in missing:
-            spark.sql(f"INSERT OVERWRITE TABLE {table} "
-                      f"PARTITION (`{partition_col}` = {_literal(v)}) SELECT * FROM {empty}")
-        spark.catalog.dropTempView(empty)
+        gone = ", ".join(f"PARTITION (`{partition_col}` = {_literal(v)})" for v in missing)
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {gone}")
     return spark.table(table)
