@@ -41,22 +41,6 @@ def current_orders_of(spark: SparkSession, base: str) -> DataFrame:
     return current_orders(read_table(spark, base, "trade_orders"))
 
 
-def merge_order_versions(versions: DataFrame) -> DataFrame:
-    """One row per order: its newest version and the number of distinct
-    versions seen.
-
-    Aggregation rather than a window: ``max_by`` keeps the newest version and
-    ``count_distinct`` counts versions, with a partial aggregate on the map
-    side, so a batch of extracts is reduced before it is shuffled.
-    """
-    row = F.struct(*[F.col(c) for c in ORDER_COLUMNS])
-    agg = versions.groupBy("order_id").agg(
-        F.max_by(row, F.col("updated_at")).alias("_v"),
-        F.count_distinct("updated_at").alias("n_versions"))
-    return agg.select(*[F.col(f"_v.{c}").alias(c) for c in ORDER_COLUMNS], "n_versions") \
-              .withColumn("order_status", C.norm_status("order_status"))
-
-
 def upsert_orders(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Fold one extract batch into the current table.
 
