@@ -69,25 +69,26 @@ def slots(index: np.ndarray, count: int, key: int, rounds: int = 6) -> np.ndarra
 def with_slots(docs: DataFrame, settings: Settings = Settings()) -> tuple[DataFrame, int]:
     """``docs`` with the column ``_slot``, and the number of rows.
 
-    A row's index is its place in its partition plus the rows of the partitions
-    before; only these counts reach the driver.  ``docs`` must be read from
-    files without a shuffle, so that its partitions are the same each time.
+    A row's index is its place in its file plus the rows of the files before.
+    It does not depend on how a scan cuts the files into tasks, which changes
+    when executors come or go.  ``docs`` must be Parquet files as read, without
+    filters or shuffles.  Only one count per file reaches the driver.
     """
-    counts = {r["p"]: r["count"] for r in
-              docs.select(F.spark_partition_id().alias("p")).groupBy("p").count().collect()}
-    before = np.zeros(max(counts, default=0) + 2, np.int64)
-    for partition, count in counts.items():
-        before[partition + 1] = count
-    before = np.cumsum(before)
+    file, row = F.xxhash64("_metadata.file_path"), F.col("_metadata.row_index")
+    files = sorted(docs.select(file.alias("file"), row.alias("row")).groupBy("file")
+                       .agg(F.count(F.lit(1)).alias("n"), F.max("row").alias("last")).collect())
+    if any(f["last"] + 1 != f["n"] for f in files):
+        raise ValueError("documents must be whole Parquet files")
+    names = np.array([f["file"] for f in files], np.int64)
+    ends = np.cumsum([f["n"] for f in files], dtype=np.int64)
+    before = np.concatenate([np.zeros(1, np.int64), ends])
     total, key, rounds = int(before[-1]), settings.key, settings.rounds
 
-    def place(ids: pa.Array) -> pa.Array:
-        # The upper bits of the id hold the partition, the lower 33 the row in it.
-        row = ids.to_numpy(zero_copy_only=False)
-        return pa.array(slots(before[row >> 33] + (row & (1 << 33) - 1), total, key, rounds))
+    def place(file: pa.Array, row: pa.Array) -> pa.Array:
+        index = before[np.searchsorted(names, file.to_numpy())] + row.to_numpy()
+        return pa.array(slots(index, total, key, rounds))
 
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    return numbered.withColumn("_slot", F.arrow_udf(place, "long")("_row")).drop("_row"), total
+    return docs.withColumn("_slot", F.arrow_udf(place, "long")(file, row)), total
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
