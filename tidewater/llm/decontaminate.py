@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.text import fold, utf8
@@ -167,12 +167,17 @@ def banded_distance(window: bytes, line: bytes, diagonal: int, width: int, budge
     return True
 
 
+def lowered(text_col: str) -> Column:
+    """The text as bytes, letters of all alphabets in lower case."""
+    return utf8(F.lower(text_col))
+
+
 def benchmark_blocks(benchmark: DataFrame, id_col: str, text_col: str,
                      block_bytes: int) -> Iterator[list[tuple[int, bytes]]]:
     """The benchmark in blocks of about ``block_bytes`` of text, read through
     the driver one partition at a time."""
     block, size = [], 0
-    for row in benchmark.select(F.col(id_col), utf8(text_col)).toLocalIterator():
+    for row in benchmark.select(F.col(id_col), lowered(text_col)).toLocalIterator():
         block.append((row[0], bytes(row[1])))
         size += len(row[1])
         if size >= block_bytes:
@@ -196,7 +201,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, settings: Settings = Set
     """
     items = F.array().cast("array<bigint>")
     for block in benchmark_blocks(benchmark, item_col, item_text_col, block_bytes):
-        items = F.concat(items, _matcher(docs, block, settings)(utf8(text_col)))
+        items = F.concat(items, _matcher(docs, block, settings)(lowered(text_col)))
     return docs.select(F.col(id_col), F.array_sort(F.array_distinct(items)).alias("items"))
 
 
@@ -217,5 +222,5 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, settings: Settings
                       block_bytes: int = 4 << 20) -> DataFrame:
     """The rows of ``docs``, all columns, that hold no passage of ``benchmark``."""
     for block in benchmark_blocks(benchmark, item_col, item_text_col, block_bytes):
-        docs = docs.where(F.size(_matcher(docs, block, settings)(utf8(text_col))) == 0)
+        docs = docs.where(F.size(_matcher(docs, block, settings)(lowered(text_col))) == 0)
     return docs
