@@ -18,11 +18,10 @@ def shortest_distances(edges: DataFrame, roots: DataFrame, src: str = "src", dst
     appears as its own node only when it lies on a cycle.  Each level is one
     frontier join against the edges and an anti join against the pairs already
     found, so the loop ends on cyclic graphs after at most (longest shortest
-    path + 1) levels.  The found pairs are checkpointed every level so the
-    plan does not grow with the depth.
+    path + 1) levels.  Each level's new pairs are checkpointed once; the pairs
+    found so far are the union of the levels.
     """
-    e = edges.select(F.col(src).alias("_src"), F.col(dst).alias("_dst")).distinct()
-    e = e.checkpoint()
+    e = edges.select(F.col(src).alias("_src"), F.col(dst).alias("_dst")).distinct().checkpoint()
     frontier = roots.select(F.col("root"), F.col("root").alias("node")).distinct()
     found = None
     depth = 0
@@ -37,7 +36,7 @@ def shortest_distances(edges: DataFrame, roots: DataFrame, src: str = "src", dst
         step = step.withColumn("distance", F.lit(depth).cast(T.IntegerType())).checkpoint()
         if step.isEmpty():
             break
-        found = step if found is None else found.unionByName(step).checkpoint()
+        found = step if found is None else found.unionByName(step)
         frontier = step.select("root", "node")
     if found is None:
         spark = edges.sparkSession

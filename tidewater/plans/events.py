@@ -262,34 +262,27 @@ def member_trailing_summary(spark: SparkSession, base: str, as_of: str = "2024-0
 
 def purchase_funnel(spark: SparkSession, base: str) -> DataFrame:
     """Members reaching view, add-to-cart, submit and payment in strict order
-    within 24 hours of their first view."""
+    within 24 hours of their first view.
+
+    Only events of a member's first 24 hours count.  They are few, and are
+    written once, since each step needs the time of the one before."""
     session.configure(spark)
-    ev = events_of(spark, base).where(F.col("member_id").isNotNull()) \
-        .where(F.col("event_name").isin("page_view", "add_cart", "order_submit", "pay_success")) \
+    steps = ["page_view", "add_cart", "order_submit", "pay_success"]
+    ev = events_of(spark, base).where(F.col("member_id").isNotNull() & F.col("event_name").isin(steps)) \
         .select("member_id", "event_name", "event_ts")
-    t1 = ev.where(F.col("event_name") == "page_view").groupBy("member_id") \
-           .agg(F.min("event_ts").alias("t1"))
-    steps = ev.join(t1, "member_id")
-    limit = F.col("t1") + F.expr("INTERVAL 24 HOURS")
-    t2 = (steps.where((F.col("event_name") == "add_cart") & (F.col("event_ts") > F.col("t1"))
-                      & (F.col("event_ts") <= limit))
-               .groupBy("member_id").agg(F.min("event_ts").alias("t2")))
-    s3 = steps.join(t2, "member_id")
-    t3 = (s3.where((F.col("event_name") == "order_submit") & (F.col("event_ts") > F.col("t2"))
-                   & (F.col("event_ts") <= limit))
-            .groupBy("member_id").agg(F.min("event_ts").alias("t3")))
-    s4 = steps.join(t3, "member_id")
-    t4 = (s4.where((F.col("event_name") == "pay_success") & (F.col("event_ts") > F.col("t3"))
-                   & (F.col("event_ts") <= limit))
-            .select("member_id").distinct())
-    reach = (t1.select("member_id").withColumn("s", F.lit(1))
-             .unionByName(t2.select("member_id").withColumn("s", F.lit(2)))
-             .unionByName(t3.select("member_id").withColumn("s", F.lit(3)))
-             .unionByName(t4.select("member_id").withColumn("s", F.lit(4))))
+    first = ev.where(F.col("event_name") == steps[0]).groupBy("member_id").agg(F.min("event_ts").alias("t"))
+    stored = session.run_folder(spark, "funnel_events")
+    ev.join(first, "member_id").where(
+        F.col("event_ts").between(F.col("t"), F.col("t") + F.expr("INTERVAL 24 HOURS"))).write.parquet(stored)
+    day = spark.read.parquet(stored)
+    reached = day.groupBy("member_id").agg(F.min("t").alias("t"))
+    reach = reached.select(F.lit(1).alias("s"))
+    for number, name in enumerate(steps[1:], 2):
+        reached = (day.where(F.col("event_name") == name).select("member_id", "event_ts").join(reached, "member_id")
+                   .where(F.col("event_ts") > F.col("t")).groupBy("member_id").agg(F.min("event_ts").alias("t")))
+        reach = reach.unionByName(reached.select(F.lit(number).alias("s")))
     counts = reach.groupBy("s").agg(F.count("*").alias("n"))
-    names = spark.createDataFrame(
-        [(1, "page_view"), (2, "add_cart"), (3, "order_submit"), (4, "pay_success")],
-        "step_no int, step_name string")
+    names = spark.createDataFrame(list(enumerate(steps, 1)), "step_no int, step_name string")
     joined = names.join(F.broadcast(counts), names["step_no"] == counts["s"], "left") \
                   .select("step_no", "step_name", F.coalesce("n", F.lit(0)).cast("bigint")
                           .alias("n_members"))

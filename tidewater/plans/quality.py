@@ -64,22 +64,18 @@ def _rules(spark: SparkSession, base: str) -> list[tuple[str, str, DataFrame, di
 def dq_daily_checks(spark: SparkSession, base: str) -> DataFrame:
     """Run every rule, write the failing rows (tagged with their rule, the
     whole row kept as JSON) to a quarantine table and the per-rule counts to
-    a results table, and return the results."""
+    a results table, and return the results.  The rules run once; failures are
+    counted in the quarantine."""
     session.configure(spark)
     root = session.run_folder(spark, "dq_daily_checks")
-    results = None
+    checked = None
     quarantine = None
     for table, key, frame, flags in _rules(spark, base):
+        rules = F.explode(F.array(*map(F.lit, flags))).alias("rule_id")
+        n = frame.agg(F.count("*").alias("n_checked")).select(rules, F.lit(table).alias("table_name"), "n_checked")
+        checked = n if checked is None else checked.unionByName(n)
         src_cols = [c for c in frame.columns if not c.startswith("_")]
         flagged = frame.select(*src_cols, *[v.alias(f"_f_{k}") for k, v in flags.items()])
-        counts = flagged.agg(F.count("*").alias("n_checked"),
-                             *[F.count_if(F.col(f"_f_{k}")).alias(k) for k in flags])
-        long = counts.select("n_checked", F.inline(F.array(*[
-            F.struct(F.lit(k).alias("rule_id"), F.col(k).cast("bigint").alias("n_failed"))
-            for k in flags])))
-        long = long.select("rule_id", F.lit(table).alias("table_name"),
-                           F.col("n_checked").cast("bigint"), "n_failed")
-        results = long if results is None else results.unionByName(long)
         bad = flagged.select(
             F.lit(table).alias("table_name"), F.col(key).cast("string").alias("row_key"),
             F.to_json(F.struct(*src_cols)).alias("row_json"),
@@ -87,9 +83,12 @@ def dq_daily_checks(spark: SparkSession, base: str) -> DataFrame:
                                                 for k in flags]))).alias("rule_id"))
         quarantine = bad if quarantine is None else quarantine.unionByName(bad)
     write_table(quarantine, f"{root}/quarantine", ["rule_id"])
+    failures = spark.read.schema(quarantine.schema).parquet(f"{root}/quarantine") \
+        .groupBy("rule_id").agg(F.count("*").alias("n_failed"))
+    results = checked.join(failures, "rule_id", "left").select(
+        "rule_id", "table_name", "n_checked", F.coalesce("n_failed", F.lit(0)).cast("bigint").alias("n_failed"))
     write_table(results.coalesce(1), f"{root}/results")
-    return spark.read.parquet(f"{root}/results").select(
-        "rule_id", "table_name", "n_checked", "n_failed")
+    return spark.read.parquet(f"{root}/results")
 
 
 def _orphans(check: str, fk: DataFrame, col: str, target: DataFrame, tcol: str) -> DataFrame:
