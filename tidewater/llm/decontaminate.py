@@ -20,16 +20,19 @@ from pyspark.sql import functions as F
 from tidewater.llm.text import fold, utf8
 
 Q = 12
-_SEGMENT = 1 << 20
+_SEGMENT = 1 << 16
 
 
 @dataclass(frozen=True)
 class Settings:
-    """A text is contaminated if it holds ``window`` characters of an item (or a
-    whole shorter one of at least ``shortest``) with at most ``edits`` edits per
-    character.  Windows start every ``step`` characters, so any copied passage
-    of ``window + step`` characters holds one whole."""
-
+    """A text is contaminated if it holds ``words`` consecutive words of an item
+    (or a whole shorter one of at least ``shortest`` characters) with at most
+    ``edits`` edits per character.  A window starts at every word, and every
+    ``step`` characters within longer ones, and ends after ``words`` words or
+    ``window`` characters, so any such run and any passage of ``window + step``
+    characters holds one whole."""
+
+    words: int = 13
     window: int = 96
     step: int = 32
     shortest: int = 24
@@ -51,30 +54,55 @@ def qgrams(line: bytes) -> np.ndarray:
     return read[:n] * np.uint64(0x9E3779B97F4A7C15) + read[Q - 8:]
 
 
+def window_bounds(line: bytes, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
+    """Where the windows of an item start and end; both increase."""
+    space = np.flatnonzero(np.frombuffer(line, np.uint8) == 0x20)
+    first, last = np.append(0, space + 1), np.append(space, len(line))
+    tail = max(0, len(line) - settings.window, first[-settings.words] if len(first) >= settings.words else 0)
+    pieces = (last - first) // settings.step + 1
+    within = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    start = np.repeat(first, pieces) + within * settings.step
+    start = np.append(start[start < tail], tail)
+    word = np.searchsorted(first, start, "right") - 1
+    end = last[np.minimum(word + settings.words, len(last)) - 1]
+    return start, np.minimum(end, start + settings.window)
+
+
 class WindowIndex:
-    """The q-grams of a block of benchmark windows."""
+    """The q-grams of a block of benchmark items, and the windows over them.
+
+    The items stand one after the other.  Each q-gram is held once, by its
+    position; the windows that cover a position follow one another.
+    """
 
     def __init__(self, items: list[tuple[int, bytes]], settings: Settings) -> None:
-        self.windows: list[tuple[int, bytes]] = []
+        self.items: list[int] = []
+        lines, grams, positions, starts, ends, owners = [], [], [], [], [], []
+        size = 0
         for item, raw in items:
             line = plain(raw)
             if len(line) < settings.shortest:
                 continue
-            last = max(0, len(line) - settings.window)
-            for start in sorted({*range(0, last, settings.step), last}):
-                self.windows.append((item, line[start:start + settings.window]))
-        lengths = np.array([len(w) for _, w in self.windows], np.int64)
+            start, end = window_bounds(line, settings)
+            starts.append(start + size)
+            ends.append(end + size)
+            owners.append(np.full(len(start), len(self.items)))
+            grams.append(qgrams(line))
+            positions.append(np.arange(len(grams[-1])) + size)
+            self.items.append(item)
+            lines.append(line)
+            size += len(line)
+        joined = lambda parts: np.concatenate([np.empty(0, np.int64), *parts])
+        self.text = b"".join(lines)
+        self.start, self.end, self.owner = joined(starts), joined(ends), joined(owners)
+        lengths = self.end - self.start
         self.budget = (lengths * settings.edits).astype(np.int64)
         self.bound = np.maximum(1, lengths + 1 - Q * (self.budget + 1))
         self.width = int(self.budget.max(initial=0)) + 1
         self.longest = int(lengths.max(initial=0)) + self.width
-        grams = [qgrams(w) for _, w in self.windows]
         keys = np.concatenate([np.empty(0, np.uint64), *grams])
         order = np.argsort(keys, kind="stable")
-        self.keys = keys[order]
-        self.window = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
-        self.offset = np.concatenate([np.empty(0, np.int64), *map(np.arange, map(len, grams))]) \
-                        .astype(np.int64)[order]
+        self.keys, self.position = keys[order], joined(positions)[order]
         self.present = np.zeros(1 << 20, bool)
         self.present[self._slot(self.keys)] = True
 
@@ -95,17 +123,20 @@ class WindowIndex:
         at, low, count = at[count > 0], low[count > 0], count[count > 0]
         if not len(at):
             return
-        entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-        window, offset = self.window[entry], self.offset[entry]
-        band = (np.repeat(at, count) - offset + len(line)) // self.width
+        position = self.position[_runs(low, count)]
+        at = np.repeat(at, count)
+        low = np.searchsorted(self.end, position + Q)
+        count = np.maximum(0, np.searchsorted(self.start, position, "right") - low)
+        window, at, position = _runs(low, count), np.repeat(at, count), np.repeat(position, count)
+        offset = position - self.start[window]
+        band = (at - offset + len(line)) // self.width
         span = 2 * len(line) // self.width + 3
         cell = np.concatenate([window * span + band, window * span + band - 1])
-        keys, shared = np.unique(cell, return_counts=True)
+        # A position of the window counts once, however often it recurs in the band.
+        own = np.unique(cell * self.longest + np.tile(offset, 2)) // self.longest
+        keys, shared = np.unique(own, return_counts=True)
         for key in keys[shared >= self.bound[keys // span]].tolist():
-            # A position of the window counts once, however often it recurs in the band.
-            own = np.unique(np.tile(offset, 2)[cell == key])
-            if len(own) >= self.bound[key // span]:
-                yield key // span, key % span * self.width - len(line)
+            yield key // span, key % span * self.width - len(line)
 
     def _dense(self, at: np.ndarray) -> np.ndarray:
         """Those of the text positions with a shared q-gram that have enough
@@ -125,19 +156,24 @@ class WindowIndex:
         Long texts are worked off in pieces that overlap by more than a match.
         """
         line, found = plain(raw), set()
-        if not self.windows:
+        if not self.items:
             return found
         overlap = 2 * self.longest
         for start in range(0, max(1, len(line) - overlap), _SEGMENT):
             piece = line[start:start + _SEGMENT + overlap]
             for w, diagonal in self.regions(piece):
-                item, window = self.windows[w]
+                item, window = self.items[self.owner[w]], self.text[self.start[w]:self.end[w]]
                 if item not in found and banded_distance(window, piece, diagonal, 2 * self.width,
                                                          int(self.budget[w])):
                     found.add(item)
         return found
 
 
+def _runs(low: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """``count`` consecutive numbers from each ``low`` on."""
+    return np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
 def banded_distance(window: bytes, line: bytes, diagonal: int, width: int, budget: int) -> bool:
     """Whether ``window`` aligns within ``budget`` edits with a passage of
     ``line`` whose path stays on ``width`` diagonals from ``diagonal`` on,
