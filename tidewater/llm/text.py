@@ -8,7 +8,7 @@ are not valid UTF-8 never stop a job.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _IS_WORD = [c >= 0x80 or chr(c).isalnum() for c in range(256)]
@@ -27,6 +27,29 @@ def utf8(col: str | Column) -> Column:
     return F.coalesce(F.col(col) if isinstance(col, str) else col, F.lit("")).cast("binary")
 
 
+def has_words(text_col: str) -> Column:
+    """Whether the text holds a word; false for a missing one."""
+    return F.coalesce(F.col(text_col).rlike(r"[0-9A-Za-z]|[^\x00-\x7f]"), F.lit(False))
+
+
+def sampled_texts(docs: DataFrame, size: int, id_col: str, text_col: str,
+                  group: Column | None = None) -> DataFrame:
+    """``part, hash, raw``: about ``size`` texts with words from each ``group``, or
+    all of a smaller one, chosen by a hash of id and text.
+
+    Rows with equal id and text count as one, so neither they nor missing texts
+    take the place of others.
+    """
+    texts = docs.where(has_words(text_col)).select(
+        (F.lit("") if group is None else group).alias("part"), F.xxhash64(id_col, text_col).alias("hash"),
+        utf8(text_col).alias("raw"))
+    shares = texts.groupBy("part").agg((size / F.approx_count_distinct("hash")).alias("share"))
+    place = F.shiftrightunsigned("hash", 11) / float(1 << 53)
+    # The count is approximate, so small groups get some room to be taken whole.
+    return texts.join(F.broadcast(shares), "part").where(place < F.col("share") * 1.2) \
+                .groupBy("part", "hash").agg(F.first("raw").alias("raw"))
+
+
 def fold(raw: bytes) -> bytes:
     """Words in lower case, everything between them as spaces; same length."""
     return raw.translate(FOLD)
