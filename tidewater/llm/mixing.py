@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater import session
-from tidewater.llm.text import utf8, word_hashes
+from tidewater.llm.text import sampled_texts, utf8, word_hashes
 
 _TAG = "_mix_tag"
 _KEYS = ("_mix_source", "_mix_lang", "_mix_topic")
@@ -53,21 +53,18 @@ def word_profile(raw: bytes, buckets: int = 512) -> tuple[np.ndarray, int]:
 
 
 def fit_topics(docs: DataFrame, text_col: str = "text", topics: int = 8, sample: int = 4000,
-               rounds: int = 20) -> np.ndarray:
+               rounds: int = 20, id_col: str = "doc_id") -> np.ndarray:
     """Centres of ``topics`` groups of word profiles, fitted on about ``sample``
-    texts chosen by a hash of the text."""
+    texts with words, chosen by a hash of id and text."""
     def profiles(texts: pa.Array) -> pa.Array:
         return pa.array([word_profile(t.as_py())[0].astype(np.float16).tobytes() for t in texts],
                         pa.binary())
 
-    part = min(1.0, sample / max(1, docs.count()))
-    rows = docs.where(F.pmod(F.xxhash64(text_col), F.lit(1 << 30)) < int(part * (1 << 30)) + 1) \
-               .select(F.xxhash64(text_col).alias("h"),
-                       F.arrow_udf(profiles, "binary")(utf8(text_col)).alias("p")) \
-               .limit(2 * sample).collect()
+    rows = sampled_texts(docs, sample, id_col, text_col) \
+        .select("hash", F.arrow_udf(profiles, "binary")("raw").alias("p")).collect()
     if not rows:
         return np.zeros((topics, 512), np.float32)
-    x = np.array([np.frombuffer(r["p"], np.float16) for r in sorted(rows, key=lambda r: r["h"])],
+    x = np.array([np.frombuffer(r["p"], np.float16) for r in sorted(rows, key=lambda r: r["hash"])],
                  np.float32)
     centres = x[np.linspace(0, len(x) - 1, topics).astype(int)].copy()
     for _ in range(rounds):
@@ -179,7 +176,7 @@ def mixed(docs: DataFrame, text_col: str = "text", settings: Settings = Settings
     keeps the same rows and equal rows share their fate.  A missing source or
     language is a value of its own.  Texts without words have probability 0.
     """
-    tagged = _tagged(docs, fit_topics(docs, text_col, settings.topics), text_col)
+    tagged = _tagged(docs, fit_topics(docs, text_col, settings.topics, id_col=id_col), text_col)
     tokens = tagged.select(*(F.col(k).alias(n) for k, n in zip(_KEYS, ("source", "lang", "topic"))),
                            F.col(_TAG)["tokens"].alias("tokens"))
     found = rake(tokens, settings).select(
