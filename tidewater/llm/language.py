@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater import session
-from tidewater.llm.text import utf8
+from tidewater.llm.text import sampled_texts, utf8
 
 #: Country suffixes that suggest a language.
 SUFFIXES = {"de": "de", "at": "de", "fr": "fr", "es": "es", "mx": "es", "ar": "es", "uk": "en",
@@ -73,28 +73,26 @@ def declared_language(html: bytes) -> str | None:
 
 
 def fit_text_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
-                   sample: int = 2000) -> TextModel:
-    """Trigram frequencies per language from about ``sample`` labelled texts,
-    chosen by a hash of the text; each task adds up its own."""
-    part = min(1.0, sample / max(1, labelled.count()))
-    chosen = labelled.where(F.col(lang_col).isNotNull()) \
-                     .where(F.pmod(F.xxhash64(text_col), F.lit(1 << 30)) < int(part * (1 << 30)) + 1)
+                   sample: int = 2000, id_col: str = "doc_id") -> TextModel:
+    """Trigram frequencies per language from about ``sample`` labelled texts of
+    each, or all of a rarer one, chosen by a hash of id and text; each task adds
+    up its own."""
+    chosen = sampled_texts(labelled.where(F.col(lang_col).isNotNull()), sample, id_col, text_col, F.lower(lang_col))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
             for lang, raw in zip(batch.column(0).to_pylist(), batch.column(1)):
                 counts = np.bincount(trigrams(raw.as_py()), minlength=_BUCKETS)
-                # Each text weighs the same, whatever its length.
-                share = counts / max(1, counts.sum())
-                totals[lang] = totals.get(lang, 0) + share
+                if counts.any():  # each text weighs the same, whatever its length
+                    totals[lang] = totals.get(lang, 0) + counts / counts.sum()
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(totals), pa.string()),
              pa.array([t.astype(np.float32).tobytes() for t in totals.values()], pa.binary())],
             names=["lang", "counts"])
 
     totals: dict[str, np.ndarray] = {}
-    for row in chosen.select(F.lower(lang_col), utf8(text_col)).coalesce(8) \
+    for row in chosen.select("part", "raw").coalesce(8) \
                      .mapInArrow(run, "lang string, counts binary").toLocalIterator():
         totals[row["lang"]] = totals.get(row["lang"], 0) + np.frombuffer(row["counts"], np.float32)
     languages = sorted(totals) or ["und"]
@@ -204,7 +202,7 @@ def languages_of_corpus(docs: DataFrame, pages: DataFrame, sample: int = 2000) -
 
     Documents (``doc_id, text, lang, source``) have no markup or address; their
     source takes the place of the host.  Their stated ``lang`` only labels the
-    bounded sample that the text model is fitted on.  Pages are ``page_id, url,
+    sample, of bounded size per language, that the text model is fitted on.  Pages are ``page_id, url,
     html``.  Missing texts and pages count as empty.
     """
     model = fit_text_model(docs, sample=sample)
