@@ -7,6 +7,7 @@ sampling probabilities.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,16 +28,15 @@ class Settings:
     each combination's tokens t counted as t^flatten: 1 keeps the corpus as it
     is, 0 makes all combinations equal.  Such targets never contradict each
     other.
-    No weight exceeds ``most`` times the mean one: a rare combination that the
-    targets call for is then taken whole, and at least one token in ``most`` is
-    kept overall.
+    ``most`` can bound the weights to that many times the mean one.  More of the
+    corpus is then kept, but small sources miss their targets.
     ``labels`` bounds the languages and topics, whose factors the driver holds;
     sources have no bound."""
 
     flatten: float = 0.9
     topics: int = 8
     labels: int = 10_000
-    most: float = 2.0
+    most: float = math.inf
     rounds: int = 15
     precision: float = 0.01
     seed: int = 17
@@ -115,12 +115,13 @@ def rake(tokens: DataFrame, settings: Settings = Settings()) -> DataFrame:
     ``source, lang, topic, tokens``, none of them NULL.
 
     Tokens times probability have the target shares in every source, language
-    and topic, as far as the bound on weights allows.  The probabilities are
+    and topic, unless the settings bound the weights.  The probabilities are
     the largest with these proportions that do not exceed 1.
 
     Sources stay distributed: a source's factor follows in its own row from the
     factors of languages and topics, which are few and which the driver adjusts
-    each round to the totals that the sources report.
+    each round to the totals that the sources report.  So source totals are
+    exact after every round, and only the others decide when to stop.
     """
     spark = tokens.sparkSession
     folder = session.run_folder(spark, "raking")
