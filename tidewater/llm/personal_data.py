@@ -40,13 +40,26 @@ _LOOSE = (
      re.compile(r"[\[({](?:at|AT)[\])}]")),
     ("ip", re.compile(r"[0-9A-Fa-f](?<![0-9A-Fa-f:].)[0-9A-Fa-f]{0,3}(?::[0-9A-Fa-f]{1,4}){7}"
                       r"(?![0-9A-Fa-f:])"), re.compile(r":[0-9A-Fa-f]{1,4}:")),
+    ("ip", re.compile(r"(?<![0-9A-Za-z:])(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,6}::|::(?=[0-9A-Fa-f]))"
+                      r"(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,6})?(?![0-9A-Za-z:])"), re.compile("::")),
     ("card", re.compile(r"[0-9](?<![0-9.].)[0-9]{3}(?:[./][0-9]{4}){3}(?![0-9.])"), None),
     ("phone", re.compile(r"[(0-9](?<![0-9+(.-].)(?:(?<=\()[0-9]{2,4}\)|(?<=[0-9])[0-9]{2})"
                          r" ?[ .-]?[0-9]{3}[ .-][0-9]{4}(?![0-9.-])"), None),
+    ("phone", re.compile(r"[6-9](?<![0-9A-Za-z+(.,/:-].)[0-9](?:[0-9] [0-9]{3} [0-9]{3}|[0-9](?: [0-9]{2}){3}"
+                         r"| [0-9]{3} [0-9]{2} [0-9]{2})(?! ?[0-9])"), None),
 )
+# Cards within a longer run of digits, such as one before its expiry date.
+_CARD_PARTS = tuple(re.compile(rf"(?<![0-9])(?=({form})(?![0-9]))") for form in (
+    r"[0-9]{4}([ -]?)[0-9]{4}\2[0-9]{4}\2[0-9]{4}", r"[0-9]{4}([ -]?)[0-9]{4}\2[0-9]{4}\2[0-9]{4}\2[0-9]{3}",
+    r"[0-9]{4}([ -]?)[0-9]{6}\2[0-9]{4,5}"))
+# Numbers with a trunk zero, by groups of digits.
+_TRUNK = re.compile(r"[(0](?<![0-9A-Za-z+(.,/:-].)(?:(?<=\()0[0-9]{1,4}\) ?|(?<=0)0?[1-9][0-9]{0,3}(?: ?[ /.-] ?)?)"
+                    r"[0-9]{2,8}(?:[ .-][0-9]{2,5}){0,5}(?![0-9:])")
+_ENDING = re.compile(r"\.(?:[a-z]{2}|com|org|net|edu|gov|mil|int|info|biz|name|pro|xyz|app|dev|mobi|coop|aero|jobs|museum"
+                     r"|online|shop|store|tech|site|cloud|email|blog|agency|academy)$", re.I)
 
 _FOR = {"email": ("mail", "contact", "write", "reach"), "ip": ("ip", "host", "address", "from"),
-        "card": ("card", "visa", "pay", "credit"), "phone": ("phone", "tel", "call", "mobile", "fax")}
+        "card": ("card", "visa", "pay", "credit"), "phone": ("phone", "tel", "call", "mobile", "fax", "tél", "appel", "ruf", "handy", "móvil")}
 _AGAINST = ("order", "invoice", "isbn", "version", "ref", "part", "total", "serial", "build", "page")
 
 
@@ -105,8 +118,18 @@ def in_order(spans: list[Span]) -> list[Span]:
 
 def loose_spans(text: str) -> list[Span]:
     """Proposals of the high-recall patterns; they may overlap one another."""
-    return [Span(*m.span(), kind) for kind, pattern, needs in _LOOSE
-            if not needs or needs.search(text) for m in pattern.finditer(text)]
+    spans = [Span(*m.span(), kind) for kind, pattern, needs in _LOOSE
+             if not needs or needs.search(text) for m in pattern.finditer(text)]
+    for run in _CARD.finditer(text):
+        if run.end() - run.start() >= 14:
+            spans += [Span(*m.span(1), "card") for part in _CARD_PARTS for m in part.finditer(text, *run.span())]
+    for m in _TRUNK.finditer(text):
+        value = m[0]
+        while len(_digits(value)) > 14:  # numbers that follow
+            value = value[:max(map(value.rfind, " .-"))]
+        if len(_digits(value)) >= 9:
+            spans.append(Span(m.start(), m.start() + len(value), "phone"))
+    return spans
 
 
 def span_features(text: str, span: Span) -> list[float]:
@@ -120,7 +143,8 @@ def span_features(text: str, span: Span) -> list[float]:
         float(len(digits) > 1 and luhn(digits)), float(value[0] == "("),
         sum(value.count(c) for c in " .-/:"),
         float(any(w in before for w in _FOR[span.kind])), float(any(w in before for w in _AGAINST)),
-        float(before[-1:] in ("#", "$", "=", "/")), float(after.isalnum() or after in ("%", "/", "="))]
+        float(before[-1:] in ("#", "$", "=", "/")), float(after.isalnum() or after in ("%", "/", "=")),
+        float(bool(_ENDING.search(value)) or "dot" in value.lower()), float("::" in value)]
 
 
 def labelled_examples(count: int = 3000, seed: int = 11) -> tuple[np.ndarray, np.ndarray]:
@@ -128,7 +152,8 @@ def labelled_examples(count: int = 3000, seed: int = 11) -> tuple[np.ndarray, np
 
     Names, numbers and hosts are random.  Personal ones mostly follow a word
     that announces them; the others are part, order and version numbers of the
-    same shape.
+    same shape.  Masked addresses and IPv6 ones are told by their own form: the
+    others are sentences without a space, key fingerprints and qualified names.
     """
     r = random.Random(seed)
     number = lambda n: "".join(r.choice("0123456789") for _ in range(n))
@@ -138,25 +163,38 @@ def labelled_examples(count: int = 3000, seed: int = 11) -> tuple[np.ndarray, np
         while True:
             digits = number(16)
             if luhn(digits) == valid:
-                return r.choice("./").join(digits[i:i + 4] for i in range(0, 16, 4))
+                return r.choice("./ -").join(digits[i:i + 4] for i in range(0, 16, 4))
+
+    def address(personal: bool) -> str:
+        group = lambda: f"{r.randrange(65536):x}"
+        if r.random() < 0.5:
+            return ":".join(group() if personal else f"{r.randrange(256):02x}" for _ in range(8))
+        if not personal:
+            return "::".join("".join(r.choice("abcdef") for _ in range(r.randint(1, 4))) for _ in range(2))
+        start = r.choice(["", "fe80", "2001:db8", f"2a0{r.randrange(10)}:{group()}:{group()}"])
+        return f"{start}::{':'.join([*(group() for _ in range(r.randint(0, 3))), str(r.randint(1, 99))])}"
 
     rows, labels = [], []
     while len(rows) < count:
         kind, personal = r.choice(KINDS), r.random() < 0.5
         if kind == "email":
             value = f"{word(r.randint(2, 9))} [at] {word(r.randint(3, 9))}" \
-                    f"{r.choice([' [dot] ', '.'])}{r.choice(['com', 'org', 'net'])}"
-            personal = True
+                    + (r.choice([" [dot] ", "."]) + r.choice(["com", "org", "net", "de", "fr"]) if personal
+                       else f".{word(r.randint(3, 9))}")
+            personal = bool(_ENDING.search(value)) or "dot" in value
         elif kind == "ip":
-            value = ":".join(f"{r.randrange(65536):x}" for _ in range(8))
-            personal = True
+            value = address(personal)
         elif kind == "card":
             value = card(personal)
         else:
-            value = r.choice(["({}) {}-{}", "{}-{}-{}", "{}.{}.{}", "{} {} {}"]) \
-                     .format(number(3), number(3), number(4))
-        lead = r.choice(_FOR[kind] if personal else _AGAINST) if r.random() < 0.9 else word(5)
-        text = f"{word(6)} {lead}{r.choice([' ', ': '] if personal else [' ', ' #', ': ', '='])}"
+            shape = r.choice(["(###) ###-####", "###-###-####", "###.###.####", "### ### ####", "0## #######",
+                              "0### ######", "0##/#######", "(0##) #######", "0# ## ## ## ##", "0#########",
+                              "6## ### ###", "6## ## ## ##", "9# ### ## ##"])
+            value = "".join(number(1) if c == "#" else c for c in shape)
+        # The form of masked and IPv6 addresses decides, whatever stands before them.
+        announced = personal if kind in ("card", "phone") else r.random() < 0.5
+        lead = r.choice(_FOR[kind] if announced else _AGAINST) if r.random() < 0.9 else word(5)
+        text = f"{word(6)} {lead}{r.choice([' ', ': '] if announced else [' ', ' #', ': ', '='])}"
         start = len(text)
         text += f"{value}{r.choice(['. ', ' ', ', '])}{word(4)}"
         rows.append(span_features(text, Span(start, start + len(value), kind)))
