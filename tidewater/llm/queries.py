@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater import session
-from tidewater.llm import (decontaminate, exact_dedup, jaccard_join, language, licences, mixing,
+from tidewater.llm import (decontaminate, exact_dedup, fill_in_middle, jaccard_join, language, licences, mixing,
                            personal_data, quality, token_shards, warc)
 
 #: The vocabulary file used where none is given, in the folder ``TOKENIZER_DIR``.
@@ -82,3 +82,12 @@ def archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 def licence_statements(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Licence phrases, labels and reuse grade of every document."""
     return licences.scan_licences(_table(spark, sf_dir, "documents"))
+
+
+def fill_in_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fill-in-the-middle example of every document, as cuts and digests of the
+    example and of the text restored from it."""
+    made = fill_in_middle.examples(_table(spark, sf_dir, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_in_middle.restored("output", "form"), 256).alias("restored_sha256"))
