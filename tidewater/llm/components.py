@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,3 +56,18 @@ def connected_components(edges: DataFrame, folder: str | None = None) -> DataFra
     roots = written(roots, "roots")
     smallest = written(roots.groupBy("root").agg(F.min("node").alias("least")), "smallest")
     return roots.join(smallest, "root").select("node", F.least("least", "root").alias("root"))
+
+
+def merge_links(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``roots``, the smallest known connected position of each position, after
+    the links between ``left`` and ``right`` have been added."""
+    while True:
+        a, b = roots[left], roots[right]
+        apart = a != b
+        if not apart.any():
+            return roots
+        left, right, a, b = left[apart], right[apart], a[apart], b[apart]
+        roots = roots.copy()
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(roots, further := roots[roots]):
+            roots = further

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewater import session
 from tidewater.llm import (decontaminate, exact_dedup, fill_in_middle, jaccard_join, language, licences, mixing,
-                           personal_data, quality, token_shards, warc)
+                           personal_data, quality, simhash, token_shards, warc)
 
 #: The vocabulary file used where none is given, in the folder ``TOKENIZER_DIR``.
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -91,3 +91,8 @@ def fill_in_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
     return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
                        F.sha2("output", 256).alias("output_sha256"),
                        F.sha2(fill_in_middle.restored("output", "form"), 256).alias("restored_sha256"))
+
+
+def fingerprint_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprint of every document and the group of near copies it is in."""
+    return simhash.near_copies(_table(spark, sf_dir, "documents"))

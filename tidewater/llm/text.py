@@ -7,6 +7,8 @@ are not valid UTF-8 never stop a job.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +57,17 @@ def fold(raw: bytes) -> bytes:
     return raw.translate(FOLD)
 
 
+def segments(folded: bytes, size: int = _SEGMENT) -> Iterator[bytes]:
+    """The text in pieces of about ``size`` bytes, cut at spaces only, so that
+    the words of a very long text need not be in memory at once."""
+    start = 0
+    while start < len(folded):
+        cut = folded.find(b" ", start + size)
+        end = cut if cut >= 0 else len(folded)
+        yield folded[start:end]
+        start = end
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the splitmix64 finaliser)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
