@@ -93,15 +93,22 @@ def year_month(c: str | Column) -> Column:
     return F.date_format(col_of(c), "yyyy-MM")
 
 
-def json_object_or_null(props: str | Column) -> Column:
-    """Parse a JSON object into a variant; NULL when the text is NULL, invalid
-    JSON, or a JSON value other than an object."""
-    p = col_of(props)
-    v = F.try_parse_json(p)
-    return F.when(F.ltrim(p).startswith("{") & v.isNotNull(), v)
-
-
-def json_field(variant: Column, key: str, type_name: str) -> Column:
-    """Top-level ``key`` of a parsed JSON object, cast to ``type_name``;
-    NULL when absent or of another shape."""
-    return F.try_variant_get(variant, f"$.{key}", type_name)
+def json_entries(props: str | Column) -> Column:
+    """The top-level entries of a JSON object as a map of texts; NULL when the text
+    is NULL, invalid JSON, or a JSON value other than an object.  A key may occur
+    several times."""
+    return F.from_json(col_of(props), T.MapType(T.StringType(), T.StringType()), {"allowSingleQuotes": "false"})
+
+
+def json_map(props: str | Column) -> Column:
+    """As :func:`json_entries`, with the last value of repeated keys."""
+    entries = json_entries(props)
+    keys = F.array_distinct(F.map_keys(entries))
+    last = F.transform(keys, lambda k: F.element_at(F.filter(F.map_entries(entries), lambda e: e["key"] == k), -1)["value"])
+    return F.when(F.size(keys) == F.size(entries), entries).otherwise(F.map_from_arrays(keys, last))
+
+
+def json_field(entries: Column, key: str, type_name: str) -> Column:
+    """The value of ``key`` in a map of texts, cast to ``type_name``; NULL when
+    absent or of another shape."""
+    return F.try_element_at(entries, F.lit(key)).try_cast(type_name)

@@ -62,7 +62,7 @@ def events_of(spark: SparkSession, base: str, dedup: bool = True) -> DataFrame:
 def traffic_events(track: DataFrame) -> DataFrame:
     """Rows of the DWD event fact."""
     ev = clean_events(track)
-    obj = C.json_object_or_null("props")
+    obj = C.json_map("props")
     late = (F.unix_micros("arrival_time") - F.unix_micros("event_ts")) > F.lit(3_600_000_000)
     return ev.select(
         "log_id", "event_ts", "event_date", "event_time_valid", "arrival_time", "member_id",
@@ -88,7 +88,7 @@ def props_json_fields(spark: SparkSession, base: str) -> DataFrame:
     """Typed fields of the JSON properties, with a validity flag."""
     session.configure(spark)
     ev = first_copies(read_table(spark, base, "track_logs"))
-    obj = C.json_object_or_null("props")
+    obj = C.json_map("props")
     valid = F.when(F.col("props").isNull(), F.lit(None).cast("boolean")).otherwise(obj.isNotNull())
     return ev.select("log_id", valid.alias("is_valid_json"),
                      C.json_field(obj, "dur_ms", "bigint").alias("dur_ms"),
@@ -100,9 +100,7 @@ def props_key_map(spark: SparkSession, base: str) -> DataFrame:
     """JSON properties as a string map and two entries read from it."""
     session.configure(spark)
     ev = first_copies(read_table(spark, base, "track_logs"))
-    valid = C.json_object_or_null("props").isNotNull()
-    m = F.when(valid, F.from_json("props", T.MapType(T.StringType(), T.StringType())))
-    return (ev.select("log_id", m.alias("props_map"))
+    return (ev.select("log_id", C.json_map("props").alias("props_map"))
               .select("log_id", "props_map",
                       F.when(F.col("props_map").isNotNull(), F.size("props_map"))
                        .cast("int").alias("n_keys"),
@@ -328,3 +326,23 @@ def bitmap_weekly_members(spark: SparkSession, base: str) -> DataFrame:
     days = daily.groupBy("week_start").agg(
         F.count_distinct("event_date").cast("int").alias("n_days_active"))
     return members.join(days, "week_start").select("week_start", "n_members", "n_days_active")
+
+
+def event_duration_percentiles(spark: SparkSession, base: str, k: int = 1024) -> DataFrame:
+    """Monthly median, 90th and 99th percentile of event durations per platform,
+    from a stored quantile sketch per day and platform.
+
+    Months merge the stored sketches and never read events again.  With ``k`` =
+    1024, the rank of a percentile is off by about 0.3% of the events.
+    """
+    session.configure(spark)
+    ev = events_of(spark, base)
+    duration = C.json_field(C.json_map("props"), "dur_ms", "bigint")
+    daily = ev.withColumn("dur_ms", duration).where("dur_ms IS NOT NULL").groupBy("event_date", "platform").agg(
+        F.kll_sketch_agg_bigint("dur_ms", k).alias("sketch"), F.count("*").alias("n"))
+    store = session.run_folder(spark, "duration_sketches")
+    write_table(daily, store, ["event_date"])
+    months = spark.read.parquet(store).groupBy(F.trunc("event_date", "month").alias("month"), "platform").agg(
+        F.sum("n").alias("n"), F.kll_merge_agg_bigint("sketch", k).alias("sketch"))
+    return months.select("month", "platform", "n", *[
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(p)).alias(f"p{round(100 * p)}") for p in (0.5, 0.9, 0.99)])

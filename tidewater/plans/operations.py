@@ -29,15 +29,15 @@ def classify_lines(lines: DataFrame, line: str = "line") -> DataFrame:
              .when(is_log, "log")
              .when(l_.startswith("\t"), "stack")
              .otherwise("other"))
-    day = (F.when(kind == "start", F.to_date(F.substring(l_, 1, 10)))
-            .when(kind == "log", F.to_date(F.substring(l_, 1, 10))))
+    # A line may name a day that does not exist, such as 30 February.
+    day = F.when(kind.isin("start", "log"), F.substring(l_, 1, 10).try_cast("date"))
     level = F.when(kind == "log", F.regexp_extract(l_, LOG_LINE, 2))
     return lines.withColumn("kind", kind).withColumn("line_day", day).withColumn("level", level)
 
 
-def summarize_service_logs(lines: DataFrame) -> DataFrame:
+def summarize_service_logs(lines: DataFrame, order: str = "line_no") -> DataFrame:
     """Per (service, day): files, lines and line counts by kind.  A file's day
-    is the date of its first start line, else of its first log line."""
+    is the date of its first start line in ``order``, else of its first log line."""
     c = classify_lines(lines)
     k = F.col("kind")
     per_file = c.groupBy("file_name", "service").agg(
@@ -48,9 +48,9 @@ def summarize_service_logs(lines: DataFrame) -> DataFrame:
         F.count_if((k == "log") & (F.col("level") == "ERROR")).alias("n_errors"),
         F.count_if(k == "other").alias("n_other"),
         F.min_by(F.when(k == "start", F.col("line_day")),
-                 F.when(k == "start", F.col("line_no"))).alias("_start_day"),
+                 F.when(k == "start", F.col(order))).alias("_start_day"),
         F.min_by(F.when(k == "log", F.col("line_day")),
-                 F.when(k == "log", F.col("line_no"))).alias("_log_day"))
+                 F.when(k == "log", F.col(order))).alias("_log_day"))
     day = F.coalesce("_start_day", "_log_day")
     return per_file.groupBy("service", day.alias("day")).agg(
         F.count("*").alias("n_files"),
@@ -59,22 +59,23 @@ def summarize_service_logs(lines: DataFrame) -> DataFrame:
 
 
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
-    """Raw log files under ``path`` as ``file_name, line_no, line`` rows.
+    """Lines of the text files under ``path/service=<s>/file_name=<f>/`` as
+    ``service, file_name, line, position``.
 
-    Each file is read whole and split into numbered lines, which keeps exact
-    line numbers (a split text scan cannot number lines).  Service log files
-    roll at a bounded size, so one file per task is safe."""
-    raw = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"), "value")
-    return raw.select("file_name", F.posexplode(F.split(
-        F.regexp_replace("value", r"\n$", ""), "\n", -1)).alias("pos", "line")) \
-              .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    Large files are read in several tasks.  ``position`` puts a file's lines in
+    order: first by where a task began to read, then by the order in which it read.
+    """
+    return spark.read.schema("line string, service string, file_name string") \
+                .option("lineSep", "\n").text(path).select(
+        "service", "file_name", "line",
+        F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+         .alias("position"))
 
 
-def service_log_summary(spark: SparkSession, base: str) -> DataFrame:
+def service_log_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Summary of the service log files under ``path``."""
     session.configure(spark)
-    logs = read_table(spark, base, "service_logs")
-    return summarize_service_logs(logs)
+    return summarize_service_logs(read_log_files(spark, path), "position")
 
 
 def lineage_impact(spark: SparkSession, base: str, roots: list[str] | None = None,

@@ -231,11 +231,12 @@ def orders_above_member_mean(spark: SparkSession, base: str) -> DataFrame:
     session.configure(spark)
     cur = current_orders_of(spark, base).where(
         F.col("pay_amount").isNotNull() & F.col("member_id").isNotNull())
-    means = cur.groupBy("member_id").agg(F.avg(F.col("pay_amount").cast("double"))
-                                         .alias("member_mean"))
-    return (cur.join(means, "member_id")
-               .where(F.col("pay_amount").cast("double") > F.col("member_mean"))
-               .select("order_id", "member_id", "pay_amount", "member_mean"))
+    sums = cur.groupBy("member_id").agg(F.sum("pay_amount").cast(MONEY_SUM).alias("total"), F.count("*").alias("n"))
+    # Compared without dividing, so that equal amounts are never above their mean.
+    return (cur.join(sums, "member_id")
+               .where(F.col("pay_amount") * F.col("n") > F.col("total"))
+               .select("order_id", "member_id", "pay_amount",
+                       (F.col("total").cast("double") / F.col("n")).alias("member_mean")))
 
 
 # Orders created on one business date, counted per status.  The date is bound

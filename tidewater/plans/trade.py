@@ -329,3 +329,24 @@ def approx_pay_percentiles(spark: SparkSession, base: str, accuracy: int = 10_00
         F.count("*").alias("n"), q.alias("_q"))
     return g.select("day", "pay_channel", "n", F.col("_q")[0].cast(MONEY).alias("p50"),
                     F.col("_q")[1].cast(MONEY).alias("p90"), F.col("_q")[2].cast(MONEY).alias("p99"))
+
+
+def member_next_category(spark: SparkSession, base: str) -> DataFrame:
+    """Main category of each member's orders and of the order after it.
+
+    An order's category is the first level of the category path with the greatest
+    line amount (ties: the first in code-point order)."""
+    session.configure(spark)
+    skus = read_table(spark, base, "sku_catalog").select(
+        "sku_id", F.substring_index("category_path", "/", 1).alias("category"))
+    amounts = read_table(spark, base, "order_details").join(skus, "sku_id") \
+        .groupBy("order_id", "category").agg(F.sum("line_amount").alias("amount"))
+    main = amounts.groupBy("order_id").agg(
+        F.min(F.struct((-F.col("amount")).alias("order"), "category"))["category"].alias("category"))
+    rows = current_orders_of(spark, base).where("member_id IS NOT NULL") \
+        .select("member_id", "order_id", "created_at").join(main, "order_id", "left")
+    after = F.lead(F.struct("order_id", "created_at", "category")).over(
+        Window.partitionBy("member_id").orderBy("created_at", "order_id"))
+    return rows.withColumn("after", after).select(
+        "member_id", "order_id", "created_at", "category", F.col("after.order_id").alias("next_order_id"),
+        F.col("after.created_at").alias("next_created_at"), F.col("after.category").alias("next_category"))

@@ -2,8 +2,8 @@
 partition-exact reloads of them.
 
 Reloads use the SQL a warehouse team writes: a dynamic partition overwrite
-for the partitions that receive rows, and one ``ALTER TABLE ... DROP PARTITION``
-for all named partitions that receive none.  Rerunning a reload with the same input leaves the
+for the partitions that receive rows; those that receive none are overwritten with
+nothing and dropped.  Rerunning a reload with the same input leaves the
 same table.
 """
 
@@ -72,6 +72,16 @@ def overwrite_partitions(spark: SparkSession, table: str, rows: DataFrame, parti
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prior)
     missing = [v for v in values if v not in present]
     if missing:
-        gone = ", ".join(f"PARTITION (`{partition_col}` = {_literal(v)})" for v in missing)
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {gone}")
+        # Dropping a partition of an external table leaves its files, so it is
+        # overwritten with no rows first.
+        columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in spark.table(table).schema
+                            if f.name != partition_col)
+        listed = {r["partition"] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+        old = [v for v in missing if f"{partition_col}={v}" in listed]
+        for value in old:
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{partition_col}` = {_literal(value)}) "
+                      f"SELECT {columns} WHERE false")
+        if old:
+            gone = ", ".join(f"PARTITION (`{partition_col}` = {_literal(v)})" for v in old)
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {gone}")
     return spark.table(table)
