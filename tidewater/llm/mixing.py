@@ -7,8 +7,7 @@ sampling probabilities.
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -24,22 +23,25 @@ _KEYS = ("_mix_source", "_mix_lang", "_mix_topic")
 
 @dataclass(frozen=True)
 class Settings:
-    """Targets are the totals that sources, languages and topics would have if
-    each combination's tokens t counted as t^flatten: 1 keeps the corpus as it
-    is, 0 makes all combinations equal.  Such targets never contradict each
-    other.
-    ``most`` can bound the weights to that many times the mean one.  More of the
-    corpus is then kept, but small sources miss their targets.
+    """``shares`` states targets: for ``source``, ``lang`` or ``topic`` the share of
+    all tokens that some of its values shall have, such as ``{"source": {"web": 0.6}}``.
+    The other values share the rest as if each combination's tokens t counted as
+    t^flatten: 1 keeps the corpus as it is, 0 makes all combinations equal.
+
+    No document is drawn twice, so a small source may be too small for its target.
+    The sample is as large as it can be with at most ``missing`` of its tokens lacking
+    for that reason.
     ``labels`` bounds the languages and topics, whose factors the driver holds;
     sources have no bound."""
 
     flatten: float = 0.9
     topics: int = 8
     labels: int = 10_000
-    most: float = math.inf
-    rounds: int = 15
+    rounds: int = 100
     precision: float = 0.01
+    missing: float = 0.005
     seed: int = 17
+    shares: dict[str, dict] = field(default_factory=dict)
 
 
 # Topics ----------------------------------------------------------------------
@@ -95,9 +97,32 @@ def _tagged(docs: DataFrame, centres: np.ndarray, text_col: str) -> DataFrame:
 
 # Raking ----------------------------------------------------------------------
 
-def _fitted(sources: DataFrame, factors: dict[str, dict], largest: float) -> DataFrame:
+def _targets(totals: dict, stated: dict) -> dict:
+    """Share of each value of ``totals``: the stated one, or its part of the rest."""
+    rest = 1 - sum(stated.values())
+    others = sum(flat for value, flat in totals.items() if value not in stated)
+    if missing := stated.keys() - totals.keys():
+        raise ValueError(f"no texts to meet the target of {sorted(map(str, missing))}")
+    if rest < -1e-9 or (others and rest <= 0) or (not others and abs(rest) > 1e-9):
+        raise ValueError(f"stated shares must leave room for the other values: {stated}")
+    return {value: stated[value] if value in stated else rest * flat / others for value, flat in totals.items()}
+
+
+def largest_scale(weights: np.ndarray, tokens: np.ndarray, missing: float) -> float:
+    """The largest factor for which the parts of the weights above 1 hold at most
+    the share ``missing`` of all weighted tokens."""
+    order = np.argsort(-weights)
+    weights, tokens = weights[order], tokens[order]
+    mass, above = (weights * tokens).sum(), np.cumsum(weights * tokens)
+    # With the k greatest weights above 1, the lack is factor * above - tokens.
+    room = above - missing * mass
+    factors = np.where(room > 0, np.cumsum(tokens) / np.maximum(room, 1e-300), np.inf)
+    return float(max(factors.min(), 1 / weights[0]))
+
+
+def _fitted(sources: DataFrame, factors: dict[str, dict]) -> DataFrame:
     """``source, lang, topic, t, weight``: each source's own factor brings its
-    weighted tokens to its target; no weight is above ``largest``."""
+    weighted tokens to its target."""
     lang, topic = (F.create_map(*[F.lit(x) for pair in factors[name].items() for x in pair])
                    for name in ("lang", "topic"))
     cells = F.transform("cells", lambda c: F.struct(
@@ -106,8 +131,7 @@ def _fitted(sources: DataFrame, factors: dict[str, dict], largest: float) -> Dat
     total = F.aggregate("cells", F.lit(0.0), lambda sum_, c: sum_ + c["t"] * c["f"])
     return (sources.withColumn("cells", cells)
                    .select("source", (F.col("target") / total).alias("own"), F.inline("cells"))
-                   .select("source", "lang", "topic", "t",
-                           F.least(F.col("own") * F.col("f"), F.lit(largest)).alias("weight")))
+                   .select("source", "lang", "topic", "t", (F.col("own") * F.col("f")).alias("weight")))
 
 
 def rake(tokens: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -115,8 +139,8 @@ def rake(tokens: DataFrame, settings: Settings = Settings()) -> DataFrame:
     ``source, lang, topic, tokens``, none of them NULL.
 
     Tokens times probability have the target shares in every source, language
-    and topic, unless the settings bound the weights.  The probabilities are
-    the largest with these proportions that do not exceed 1.
+    and topic, but for the tokens that the settings allow to be missing.  Targets
+    that contradict each other or the corpus raise an error.
 
     Sources stay distributed: a source's factor follows in its own row from the
     factors of languages and topics, which are few and which the driver adjusts
@@ -138,18 +162,25 @@ def rake(tokens: DataFrame, settings: Settings = Settings()) -> DataFrame:
         totals = cells.groupBy(name).agg(F.sum("flat").alias("flat")).limit(settings.labels + 1).collect()
         if len(totals) > settings.labels:
             raise ValueError(f"more than {settings.labels} values of {name}")
-        total = sum(r["flat"] for r in totals)
-        targets[name] = {r[name]: r["flat"] / total for r in totals}
+        targets[name] = {r[name]: r["flat"] for r in totals}
     if not targets["lang"]:
         return cells.select("source", "lang", "topic", F.col("t").alias("probability"))
 
-    flat = cells.groupBy("source").agg(F.sum("flat").alias("target"),
-                                       F.collect_list(F.struct("lang", "topic", "t")).alias("cells"))
-    largest = settings.most / cells.agg(F.sum("t")).first()[0]
-    sources = written(flat.withColumn("target", F.col("target") / total), "sources")
+    targets = {name: _targets(totals, settings.shares.get(name, {})) for name, totals in targets.items()}
+    stated = settings.shares.get("source", {})
+    own = F.create_map(*[F.lit(x) for pair in stated.items() for x in pair])[F.col("source")] if stated \
+        else F.lit(None).cast("double")
+    flat = cells.groupBy("source").agg(F.sum("flat").alias("flat"),
+                                       F.collect_list(F.struct("lang", "topic", "t")).alias("cells")) \
+                .withColumn("stated", own)
+    # Checks the stated sources; all others count as one value here.
+    totals = {r[0]: r[1] for r in flat.groupBy(F.when(F.col("stated").isNotNull(), F.col("source")))
+                                      .agg(F.sum("flat")).collect()}
+    others = _targets(totals, stated).get(None, 0.0) / totals.get(None, 1.0)
+    sources = written(flat.withColumn("target", F.coalesce("stated", F.col("flat") * others)), "sources")
     factors = {name: dict.fromkeys(t, 1.0) for name, t in targets.items()}
     for _ in range(settings.rounds):
-        sums = _fitted(sources, factors, largest).groupBy("lang", "topic") \
+        sums = _fitted(sources, factors).groupBy("lang", "topic") \
             .agg(F.sum(F.col("t") * F.col("weight")).alias("s")).collect()
         change, done = 0.0, {"lang": {}, "topic": {}}
         for name, other in (("lang", "topic"), ("topic", "lang")):
@@ -162,9 +193,14 @@ def rake(tokens: DataFrame, settings: Settings = Settings()) -> DataFrame:
                 change = max(change, abs(step - 1))
         if change < settings.precision:
             break
-    fitted = written(_fitted(sources, factors, largest), "fitted")
-    top = fitted.agg(F.max("weight")).first()[0]
-    return fitted.select("source", "lang", "topic", (F.col("weight") / top).alias("probability"))
+    else:
+        raise ValueError("the targets of sources, languages and topics contradict each other")
+    fitted = written(_fitted(sources, factors), "fitted")
+    # Weights within one per cent of each other stand as one row.
+    steps = fitted.groupBy(F.round(F.log("weight") * 100).alias("step")).agg(
+        F.max("weight").alias("weight"), F.sum("t").alias("t")).collect()
+    scale = largest_scale(np.array([r["weight"] for r in steps]), np.array([r["t"] for r in steps]), settings.missing)
+    return fitted.select("source", "lang", "topic", F.least(F.col("weight") * scale, F.lit(1.0)).alias("probability"))
 
 
 def mixed(docs: DataFrame, text_col: str = "text", settings: Settings = Settings(),
