@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.text import fold, utf8
 
 Q = 12
-_SEGMENT = 1 << 16
+_SEGMENT = 1 << 12
 
 
 @dataclass(frozen=True)
@@ -84,6 +84,9 @@ class WindowIndex:
             if len(line) < settings.shortest:
                 continue
             start, end = window_bounds(line, settings)
+            # Equal windows of an item, as in a grid of zeros, count as one.
+            once = sorted({line[a:b]: i for i, (a, b) in enumerate(zip(start.tolist(), end.tolist()))}.values())
+            start, end = start[once], end[once]
             starts.append(start + size)
             ends.append(end + size)
             owners.append(np.full(len(start), len(self.items)))
@@ -100,9 +103,10 @@ class WindowIndex:
         self.bound = np.maximum(1, lengths + 1 - Q * (self.budget + 1))
         self.width = int(self.budget.max(initial=0)) + 1
         self.longest = int(lengths.max(initial=0)) + self.width
-        keys = np.concatenate([np.empty(0, np.uint64), *grams])
-        order = np.argsort(keys, kind="stable")
-        self.keys, self.position = keys[order], joined(positions)[order]
+        keys, position = np.concatenate([np.empty(0, np.uint64), *grams]), joined(positions)
+        covered = np.searchsorted(self.start, position, "right") > np.searchsorted(self.end, position + Q)
+        order = np.flatnonzero(covered)[np.argsort(keys[covered], kind="stable")]
+        self.keys, self.position = keys[order], position[order]
         self.present = np.zeros(1 << 20, bool)
         self.present[self._slot(self.keys)] = True
 
@@ -154,13 +158,14 @@ class WindowIndex:
         """The items of which a window stands in the text within its edit budget.
 
         Long texts are worked off in pieces that overlap by more than a match.
+        Equal pieces, as in a text that repeats itself, are looked at once.
         """
         line, found = plain(raw), set()
         if not self.items:
             return found
         overlap = 2 * self.longest
-        for start in range(0, max(1, len(line) - overlap), _SEGMENT):
-            piece = line[start:start + _SEGMENT + overlap]
+        starts = range(0, max(1, len(line) - overlap), _SEGMENT)
+        for piece in dict.fromkeys(line[start:start + _SEGMENT + overlap] for start in starts):
             for w, diagonal in self.regions(piece):
                 item, window = self.items[self.owner[w]], self.text[self.start[w]:self.end[w]]
                 if item not in found and banded_distance(window, piece, diagonal, 2 * self.width,
