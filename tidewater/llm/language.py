@@ -96,7 +96,9 @@ def fit_text_model(labelled: DataFrame, text_col: str = "text", lang_col: str =
                      .mapInArrow(run, "lang string, counts binary").toLocalIterator():
         totals[row["lang"]] = totals.get(row["lang"], 0) + np.frombuffer(row["counts"], np.float32)
     languages = sorted(totals) or ["und"]
-    weights = np.array([totals.get(lang, np.zeros(_BUCKETS)) for lang in languages]) + 1e-3
+    weights = np.array([totals.get(lang, np.zeros(_BUCKETS)) for lang in languages])
+    # Smoothed as shares, so that unseen trigrams speak for no language.
+    weights = weights / np.maximum(weights.sum(axis=1, keepdims=True), 1e-9) + 1e-6
     return TextModel(languages, np.log(weights / weights.sum(axis=1, keepdims=True)).T.astype(np.float32))
 
 
@@ -146,7 +148,8 @@ def identify(items: DataFrame, model: TextModel, keys: list[str], strength: floa
             text = raw.as_py()
             declared = declared_language(text) if page else None
             values = model.log_likelihoods(visible_text(text) if page else text)
-            rows.append({"likelihoods": values - values.max(), "guess": int(values.argmax()),
+            # A text without letters says nothing about its host or its language.
+            rows.append({"likelihoods": values - values.max(), "guess": int(values.argmax()) if values.any() else -1,
                          "declared": declared})
         return pa.array(rows, kind)
 
@@ -179,7 +182,7 @@ def identify(items: DataFrame, model: TextModel, keys: list[str], strength: floa
     def reliability(column: str) -> Column:
         """Log-probability of each value of a clue given the language, as nested arrays."""
         table = np.full((size + 1, size), trust / (size + 1))
-        for row in facts.groupBy(column, "guess").count().collect():
+        for row in facts.where("guess >= 0").groupBy(column, "guess").count().collect():
             table[row[column], row["guess"]] += row["count"]
         logs = np.log(table / table.sum(axis=0))
         logs[0] = 0  # no clue is no evidence
