@@ -6,10 +6,12 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import numpy as np
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.aggregates import equal_width_histogram, value_ranks
+from tidewater.operators.aggregates import equal_width_histogram, exact_percentiles, value_ranks
 from tidewater.operators.graph import shortest_distances
 from tidewater.operators.history import apply_changes, scd2_history, snapshot_diff
 from tidewater.operators.joins import asof_join
@@ -80,6 +82,20 @@ def test_value_ranks_equal_sql_rank(spark):
     assert got == want
 
 
+def test_exact_percentiles_equal_numpy(spark):
+    rng = random.Random(5)
+    rows = [(k, rng.choice([None, *range(40), 7, 7, 7])) for k in ("a", "b", None) for _ in range(101)]
+    rows += [("one", 3), ("none", None)]
+    df = spark.createDataFrame(rows, "k string, v int")
+    points = {"low": 0.0, "mid": 0.5, "high": 0.93, "top": 1.0}
+    got = {r.k: tuple(r)[1:] for r in exact_percentiles(df, ["k"], "v", points, partitions=6).collect()}
+    want = {k: tuple(np.percentile([v for g, v in rows if g == k and v is not None], [100 * p for p in points.values()]))
+            for k in ("a", "b", None, "one")}
+    assert set(got) == set(want)
+    for k in want:
+        assert got[k] == pytest.approx(want[k])
+
+
 def test_shortest_distances_on_cycles(spark):
     # Lineage edges with a cycle through b and a self-loop on y.
     edges = spark.createDataFrame(

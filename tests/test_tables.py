@@ -12,10 +12,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.plans.orders import build_orders, merge_orders, read_current_orders
 from tidewater.plans.trade import dws_trade_daily
 from tidewater.sources.files import ingest_json_lines
 from tidewater.sources.maintenance import compact_partitions, incremental_load, row_digest
-from tidewater.sources.tables_io import publish_version, write_table
+from tidewater.sources.tables import read_table
+from tidewater.sources.tables_io import known_distinct, publish_version, write_table
 
 UTC = dt.timezone.utc
 
@@ -65,11 +67,28 @@ def test_digest_sees_microseconds_and_load_leaves_no_repeats(spark):
     publish_version(held, root)
     for _ in range(2):
         got = incremental_load(spark, root, spark.createDataFrame(new, schema), "updated_at", dt.timedelta(days=1))
+        assert known_distinct(spark, root)
         # Row 4 is older than the lookback and stays out.
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, spark.createDataFrame(
             [r for r in set(new) if r[0] != 4], schema).collect()))
 
 
+def test_daily_order_merges_equal_one_run_and_spare_other_files(spark, sf_small):
+    orders = read_table(spark, sf_small, "trade_orders")
+    day, last = "2024-05-01", "2024-05-03"
+    whole, table = _folder() + "/whole", _folder() + "/daily"
+    build_orders(spark, whole, orders.where(F.col("extract_dt") <= last))
+    build_orders(spark, table, orders.where(F.col("extract_dt") < day))
+    files = lambda: set(glob.glob(f"{table}/bucket=*/*.parquet"))
+    rows = lambda path: sorted(map(str, read_current_orders(spark, path).collect()))
+    for dt_ in (day, "2024-05-02", last, "2024-05-02"):
+        before, batch = files(), orders.where(F.col("extract_dt") == dt_).limit(3)
+        merge_orders(spark, table, batch)
+        assert len(before - files()) <= 3 and len(files() - before) <= 3
+        merge_orders(spark, table, orders.where(F.col("extract_dt") == dt_))
+    assert rows(table) == rows(whole)
+
+
 def test_lines_of_wrong_type_stay_raw(spark):
     """Broken lines are made up for the test."""
     good = {"name": "a", "n": 5, "at": "2024-03-01T00:00:00.000001Z"}

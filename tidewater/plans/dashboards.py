@@ -218,32 +218,32 @@ def session_page_flow(spark: SparkSession, base: str, gap_minutes: int = 30) ->
     NULL) and exits (to NULL), and each move's share of those from its page.
 
     Each view is compared with the one before it only.  Views are sorted per
-    device and day; one row per device-day supplies the last view before it, so
-    a very active device is not sorted in one piece.
+    device and hour; one row per device and hour supplies the last view before it,
+    so a very active device is not sorted in one piece.
     """
     session.configure(spark)
     view = F.struct("event_ts", "log_id", "page")
     views = (events_of(spark, base)
              .where((F.col("event_name") == "page_view") & F.col("device_id").isNotNull()
                     & F.col("page_url").isNotNull())
-             .select("device_id", "event_date", "event_ts", "log_id",
+             .select("device_id", F.date_trunc("hour", "event_ts").alias("hour"), "event_ts", "log_id",
                      F.substring_index("page_url", "?", 1).alias("page")))
-    in_day = Window.partitionBy("device_id", "event_date").orderBy("event_ts", "log_id")
-    over_days = Window.partitionBy("device_id").orderBy("event_date")
-    days = (views.groupBy("device_id", "event_date").agg(F.max(view).alias("last"))
-            .select("device_id", "event_date", "last", F.lag("last").over(over_days).alias("day_before"),
-                    F.lead("event_date").over(over_days).isNull().alias("final")))
-    before = F.coalesce("before", "day_before")
+    in_hour = Window.partitionBy("device_id", "hour").orderBy("event_ts", "log_id")
+    over_hours = Window.partitionBy("device_id").orderBy("hour")
+    hours = (views.groupBy("device_id", "hour").agg(F.max(view).alias("last"))
+            .select("device_id", "hour", "last", F.lag("last").over(over_hours).alias("hour_before"),
+                    F.lead("hour").over(over_hours).isNull().alias("final")))
+    before = F.coalesce("before", "hour_before")
     nothing = F.lit(None).cast("string")
     move = lambda a, b: F.struct(a.alias("from_page"), b.alias("to_page"))
     page, left = F.col("page"), before["page"]
     stays = F.col("event_ts") <= before["event_ts"] + F.expr(f"INTERVAL {gap_minutes} MINUTES")
-    moves = (views.withColumn("before", F.lag(view).over(in_day))
-             .join(days.drop("last", "final"), ["device_id", "event_date"])
+    moves = (views.withColumn("before", F.lag(view).over(in_hour))
+             .join(hours.drop("last", "final"), ["device_id", "hour"])
              .select(F.inline(F.when(before.isNull(), F.array(move(nothing, page)))
                               .when(stays, F.array(move(left, page)))
                               .otherwise(F.array(move(left, nothing), move(nothing, page))))))
-    exits = days.where("final").select(F.col("last.page").alias("from_page"), nothing.alias("to_page"))
+    exits = hours.where("final").select(F.col("last.page").alias("from_page"), nothing.alias("to_page"))
     counts = moves.unionByName(exits).groupBy("from_page", "to_page").agg(F.count("*").alias("n_moves"))
     totals = counts.groupBy(F.col("from_page").alias("_page")).agg(F.sum("n_moves").alias("_all"))
     return (counts.join(totals, F.col("from_page").eqNullSafe(F.col("_page")))

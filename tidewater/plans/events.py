@@ -152,44 +152,45 @@ def device_event_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Each device event with its neighbours and the gap since the previous one.
 
     A device can be very hot (a crawler), so the sequence is not sorted in
-    one window per device.  Each device-day is sorted on its own; a small
-    per-device-day summary, sorted per device, supplies what crosses a day
-    boundary (the previous day's last event, the next day's first, the
-    running event count and the device's first page).
+    one window per device.  Each hour of a device is sorted on its own; a
+    summary of one row per device and hour, sorted per device, supplies what
+    crosses an hour's boundary (the last event before, the first one after,
+    the running event count and the device's first page).
     """
     session.configure(spark)
     ev = (events_of(spark, base).where(F.col("device_id").isNotNull())
-          .select("log_id", "device_id", "event_ts", "event_date", "event_name", "page_url"))
-    wd = Window.partitionBy("device_id", "event_date").orderBy("event_ts", "log_id")
+          .select("log_id", "device_id", "event_ts", "event_name", "page_url",
+                  F.date_trunc("hour", "event_ts").alias("_hour")))
+    wd = Window.partitionBy("device_id", "_hour").orderBy("event_ts", "log_id")
     wd_all = wd.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = (ev.withColumn("_n_in_day", F.row_number().over(wd))
+    local = (ev.withColumn("_n_in_hour", F.row_number().over(wd))
                .withColumn("_prev_name", F.lag("event_name").over(wd))
                .withColumn("_prev_ts", F.lag("event_ts").over(wd))
                .withColumn("_next_name", F.lead("event_name").over(wd))
                .withColumn("_is_first", F.lag("log_id").over(wd).isNull())
                .withColumn("_is_last", F.lead("log_id").over(wd).isNull()))
-    days = (local.groupBy("device_id", "event_date").agg(
+    hours = (local.groupBy("device_id", "_hour").agg(
         F.count("*").alias("_cnt"),
         F.min_by(F.struct("event_name", "page_url"), F.struct("event_ts", "log_id")).alias("_first"),
         F.max_by(F.struct("event_name", "event_ts"), F.struct("event_ts", "log_id")).alias("_last")))
-    wdev = Window.partitionBy("device_id").orderBy("event_date")
-    days = days.select(
-        "device_id", "event_date",
+    wdev = Window.partitionBy("device_id").orderBy("_hour")
+    hours = hours.select(
+        "device_id", "_hour",
         (F.sum("_cnt").over(wdev) - F.col("_cnt")).alias("_before"),
-        F.lag("_last").over(wdev).alias("_prev_day_last"),
-        F.lead("_first").over(wdev).alias("_next_day_first"),
+        F.lag("_last").over(wdev).alias("_last_before"),
+        F.lead("_first").over(wdev).alias("_first_after"),
         F.first("_first").over(wdev.rowsBetween(Window.unboundedPreceding, Window.currentRow))
          .alias("_device_first"))
-    j = local.join(days, ["device_id", "event_date"])
-    prev_name = F.when(F.col("_is_first"), F.col("_prev_day_last.event_name")) \
+    j = local.join(hours, ["device_id", "_hour"])
+    prev_name = F.when(F.col("_is_first"), F.col("_last_before.event_name")) \
                  .otherwise(F.col("_prev_name"))
-    prev_ts = F.when(F.col("_is_first"), F.col("_prev_day_last.event_ts")) \
+    prev_ts = F.when(F.col("_is_first"), F.col("_last_before.event_ts")) \
                .otherwise(F.col("_prev_ts"))
-    next_name = F.when(F.col("_is_last"), F.col("_next_day_first.event_name")) \
+    next_name = F.when(F.col("_is_last"), F.col("_first_after.event_name")) \
                  .otherwise(F.col("_next_name"))
     return j.select(
         "log_id", "device_id", "event_ts",
-        (F.col("_before") + F.col("_n_in_day")).cast("int").alias("event_no"),
+        (F.col("_before") + F.col("_n_in_hour")).cast("int").alias("event_no"),
         prev_name.alias("prev_event_name"), next_name.alias("next_event_name"),
         C.seconds_between(prev_ts, F.col("event_ts")).alias("gap_seconds"),
         F.col("_device_first.page_url").alias("first_page"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +21,7 @@ from tidewater.operators.aggregates import equal_width_histogram, value_ranks
 from tidewater.operators.joins import band_join
 from tidewater.operators.versions import latest_per_key
 from tidewater.sources.tables import MONEY, MONEY_SUM, TRADE_ORDERS, read_table
+from tidewater.sources.tables_io import write_table
 
 ORDER_COLUMNS = [f.name for f in TRADE_ORDERS.fields if f.name not in ("remark", "extract_dt")]
 
@@ -60,35 +61,62 @@ def upsert_orders(current: DataFrame | None, batch: DataFrame) -> DataFrame:
         F.array_distinct(F.flatten(F.collect_list("_seen"))).alias("_seen"))
 
 
-def dwd_order_current(spark: SparkSession, base: str) -> DataFrame:
-    """Merge the order extracts batch by batch (one ``extract_dt`` at a time, in
-    date order) into the current-order table.
+def build_orders(spark: SparkSession, table: str, history: DataFrame, buckets: int = 16) -> None:
+    """Write the current-order table of all extracts in ``history`` to the folder
+    ``table``, in ``buckets`` partitions by a hash of the order id."""
+    rows = upsert_orders(None, history).withColumn("bucket", _bucket(buckets))
+    write_table(rows, table, ["bucket"])
 
-    Each step writes a new table version; the batch list comes from the
-    extract partitions.  Version timestamps seen are kept per order so that
-    re-merging a batch is a no-op.
+
+def merge_orders(spark: SparkSession, table: str, batch: DataFrame, buckets: int = 16) -> None:
+    """Fold one extract batch into a table written by :func:`build_orders` with the
+    same number of ``buckets``.
+
+    Only partitions that the batch's orders fall in are read and replaced; the
+    files of the others stay.  An interrupted merge can simply be repeated.
+    """
+    touched = [r[0] for r in batch.select(_bucket(buckets)).distinct().collect()]
+    held = _order_versions(spark, table).where(F.col("bucket").isin(touched)).drop("bucket")
+    rows = upsert_orders(held, batch).withColumn("bucket", _bucket(buckets))
+    write_table(rows, table, ["bucket"])
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
+
+
+def _order_versions(spark: SparkSession, table: str) -> DataFrame:
+    like = upsert_orders(None, spark.createDataFrame([], TRADE_ORDERS)).withColumn("bucket", F.lit(0))
+    return spark.read.schema(like.schema).parquet(table)
+
+
+def dwd_order_current(spark: SparkSession, base: str, table: str | None = None,
+                      daily: int = 7) -> DataFrame:
+    """Build the current-order table in the new folder ``table`` from the order
+    extracts: the history in one run, then each of the last ``daily`` extract days
+    as a batch of its own, as a daily job does with :func:`merge_orders`.
+
+    Version timestamps seen are kept per order, so merging a day again changes
+    nothing.
     """
     session.configure(spark)
     orders = read_table(spark, base, "trade_orders")
-    days = [r["extract_dt"] for r in
-            orders.select("extract_dt").distinct().orderBy("extract_dt").collect()]
-    root = session.run_folder(spark, "dwd_order_current")
-    state = None
-    # Group consecutive extract days into a bounded number of merge steps so
-    # a long history does not mean one job per day.
-    step = max(1, (len(days) + 7) // 8)
-    for i in range(0, len(days), step):
-        chunk = days[i:i + step]
-        batch = orders.where(F.col("extract_dt").isin(chunk))
-        state = upsert_orders(state, batch)
-        path = f"{root}/step={i // step}"
-        state.write.mode("overwrite").parquet(path)
-        state = spark.read.parquet(path)
-    if state is None:
-        state = upsert_orders(None, orders.limit(0))
-    return state.select(*[F.col(f"_v.{c}").alias(c) for c in ORDER_COLUMNS],
-                        F.size("_seen").cast("bigint").alias("n_versions")) \
-                .withColumn("order_status", C.norm_status("order_status"))
+    days = [r["extract_dt"] for r in orders.select("extract_dt").where("extract_dt IS NOT NULL")
+            .distinct().orderBy(F.desc("extract_dt")).limit(daily).collect()]
+    root = table or f"{session.run_folder(spark, 'dwd_order_current')}/table"
+    recent = F.coalesce(F.col("extract_dt").isin(days), F.lit(False))
+    build_orders(spark, root, orders.where(~recent))
+    for day in reversed(days):
+        merge_orders(spark, root, orders.where(F.col("extract_dt") == day))
+    return read_current_orders(spark, root)
+
+
+def read_current_orders(spark: SparkSession, table: str) -> DataFrame:
+    """The orders of a table that :func:`merge_orders` maintains."""
+    return _order_versions(spark, table).select(
+        *[F.col(f"_v.{c}").alias(c) for c in ORDER_COLUMNS],
+        F.size("_seen").cast("bigint").alias("n_versions")) \
+        .withColumn("order_status", C.norm_status("order_status"))
 
 
 def order_status_summary(spark: SparkSession, base: str) -> DataFrame:

@@ -9,5 +9,5 @@ ev AS (
   FROM track_logs
   QUALIFY row_number() OVER (PARTITION BY log_id
                              ORDER BY arrival_time, event_time NULLS LAST, dt, props NULLS LAST,
-                                      member_id NULLS LAST, sku_id NULLS LAST) = 1
+                                      member_id NULLS LAST, sku_id NULLS LAST, page_url NULLS LAST) = 1
 )

@@ -20,6 +20,7 @@ from tidewater import session
 from tidewater.functions import cleaning as C
 from tidewater.functions.udfs import (median_from_counts_udaf, price_tier_udf,
                                       weighted_mean_udaf)
+from tidewater.operators.aggregates import exact_percentiles
 from tidewater.plans.orders import current_orders_of
 from tidewater.sources.tables import MONEY, MONEY_SUM, read_table
 from tidewater.sources.tables_io import write_table
@@ -100,13 +101,13 @@ def sku_daily_sales_rank(spark: SparkSession, base: str, top: int = 10) -> DataF
                   .groupBy(F.to_date("paid_at").alias("dt"), "sku_id")
                   .agg(F.sum("quantity").cast("bigint").alias("qty"),
                        F.sum("line_amount").cast(MONEY_SUM).alias("amount")))
+    totals = daily.groupBy("dt").agg(F.sum("amount").alias("day_total"))
+    # A rank with a limit on it is cut before the shuffle: few products of a day meet in one task.
     w = Window.partitionBy("dt").orderBy(F.col("amount").desc())
-    day_total = F.sum("amount").over(Window.partitionBy("dt"))
-    ranked = daily.select("dt", "sku_id", "qty", "amount",
-                          F.rank().over(w).cast("int").alias("sales_rank"),
-                          F.try_divide(F.col("amount").cast("double"), day_total.cast("double"))
-                           .alias("day_share"))
-    return ranked.where(F.col("sales_rank") <= top)
+    best = daily.withColumn("sales_rank", F.rank().over(w)).where(F.col("sales_rank") <= top)
+    return best.join(totals, "dt").select(
+        "dt", "sku_id", "qty", "amount", F.col("sales_rank").cast("int").alias("sales_rank"),
+        F.try_divide(F.col("amount").cast("double"), F.col("day_total").cast("double")).alias("day_share"))
 
 
 def top_skus_per_category(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
@@ -306,17 +307,17 @@ def pay_order_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pay_amount_distribution(spark: SparkSession, base: str) -> DataFrame:
-    """Spread and exact percentiles per channel.  ``percentile`` keeps a count
-    per distinct amount, so its state is bounded by the distinct amounts, not
-    by the rows."""
+    """Spread and exact percentiles per channel.  A channel's amounts are ranked
+    in ranges, so no task holds all of them."""
     session.configure(spark)
     f = successful_flows(spark, base)
     amt = F.col("pay_amount").cast("double")
-    return f.groupBy("pay_channel").agg(
+    spread = f.groupBy("pay_channel").agg(
         F.count("*").alias("n"), F.avg(amt).alias("mean"), F.stddev_samp(amt).alias("stddev"),
-        F.min("pay_amount").alias("min_amount"), F.max("pay_amount").alias("max_amount"),
-        F.percentile(amt, 0.5).alias("p50"), F.percentile(amt, 0.9).alias("p90"),
-        F.percentile(amt, 0.99).alias("p99"))
+        F.min("pay_amount").alias("min_amount"), F.max("pay_amount").alias("max_amount"))
+    points = exact_percentiles(f, ["pay_channel"], "pay_amount", {"p50": 0.5, "p90": 0.9, "p99": 0.99}) \
+        .withColumnRenamed("pay_channel", "_channel")
+    return spread.join(points, F.col("pay_channel").eqNullSafe(F.col("_channel")), "left").drop("_channel")
 
 
 def approx_pay_percentiles(spark: SparkSession, base: str, accuracy: int = 10_000) -> DataFrame:

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_POINTER = "version string, distinct boolean"
+
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 mode: str = "overwrite", arranged: bool = False) -> None:
@@ -21,14 +23,15 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     The rows are first rebalanced by the partition columns: small partitions
     are written by one task each, and adaptive execution splits a large one
     over as many tasks as its size asks for.  Rows that are ``arranged``
-    already keep their place and order.
+    already keep their place and order.  Overwriting a partitioned folder replaces
+    only the partitions that get rows, whatever the session's setting.
     """
     w = df
     if partition_by and not arranged:
         w = df.hint("rebalance", *[F.col(c) for c in partition_by])
     writer = w.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
 
 
@@ -43,11 +46,21 @@ def publish_version(df: DataFrame, table_root: str, partition_by: Sequence[str]
     spark = df.sparkSession
     version = f"{table_root.rstrip('/')}/v={uuid.uuid4().hex[:16]}"
     write_table(df, version, partition_by, arranged=arranged)
-    spark.createDataFrame([(version,)], "version string") \
-         .coalesce(1).write.mode("overwrite").parquet(f"{table_root.rstrip('/')}/_current")
+    point_to(spark, table_root, version)
     return version
 
 
+def point_to(spark: SparkSession, table_root: str, version: str, distinct: bool = False) -> None:
+    """Switch readers to ``version``; ``distinct`` notes that it holds no row twice."""
+    spark.createDataFrame([(version, distinct)], _POINTER) \
+         .coalesce(1).write.mode("overwrite").parquet(f"{table_root.rstrip('/')}/_current")
+
+
+def known_distinct(spark: SparkSession, table_root: str) -> bool:
+    """Whether the current version was noted to hold no row twice."""
+    return bool(spark.read.schema(_POINTER).parquet(f"{table_root.rstrip('/')}/_current").first()["distinct"])
+
+
 def current_version(spark: SparkSession, table_root: str) -> str:
     row = spark.read.parquet(f"{table_root.rstrip('/')}/_current").first()
     return row["version"]
