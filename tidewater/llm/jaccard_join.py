@@ -258,7 +258,22 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 def one_per_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   settings: Settings = Settings()) -> DataFrame:
     """The rows of ``docs``, all columns, without those that have a similar one
-    with a smaller id in their class.  Rows without an id all stay."""
-    classes = similar_texts(docs, id_col, text_col, settings)
-    dropped = classes.where(F.col(id_col) != F.col("class_id")).select(F.col(id_col).alias("_dropped"))
-    return docs.join(dropped, F.col(id_col) == F.col("_dropped"), "left_anti")
+    with a smaller id in their class.
+
+    Of rows that repeat an id and its text, such as rows delivered twice, one
+    stays.  An id that was given to different texts keeps all of them if it is the
+    smallest for one.  Rows without an id stay too, one of each text.
+    """
+    spark = docs.sparkSession
+    folder = session.run_folder(spark, "one-per-class")
+    similar_texts(docs, id_col, text_col, settings).select(F.col(id_col).alias("id"), "class_id") \
+        .write.parquet(f"{folder}/classes")
+    classes = spark.read.parquet(f"{folder}/classes")
+    # Written first, so that Spark knows how few these usually are.
+    classes.groupBy("id").count().where("count > 1").select("id").write.parquet(f"{folder}/repeated")
+    repeated = spark.read.parquet(f"{folder}/repeated")
+    dropped = classes.groupBy("id").agg(F.bool_and(F.expr("id != class_id")).alias("gone")).where("gone")
+    kept = docs.join(dropped, docs[id_col] == dropped["id"], "left_anti")
+    again = docs[id_col].eqNullSafe(repeated["id"])
+    return kept.join(repeated, again, "left_anti").unionByName(
+        kept.join(repeated, again, "left_semi").dropDuplicates([id_col, text_col]))

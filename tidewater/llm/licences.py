@@ -21,12 +21,21 @@ NOTICES = {"bsd license": "bsd", "isc license": "isc", "mozilla public license":
            "cc by 3 0": "cc-by", "cc by 4 0": "cc-by", "cc by sa": "cc-by-sa",
            "cc by nc": "cc-by-nc", "cc by nc nd": "cc-by-nc-nd", "cc0": "cc0",
            "lesser general public license": "lgpl", "affero general public license": "agpl",
+           "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+           "redistribution and use in source and binary forms": "bsd",
+           "permission to use copy modify and or distribute this software for any purpose": "isc",
+           "free and unencumbered software released into the public domain": "unlicense",
            "all rights reserved": "reserved"}
+#: Licence texts often follow a copyright line that reserves all rights, which
+#: they then grant; the line says nothing beside one of these.
+_RESERVED = "all rights reserved"
+_GRANTS = frozenset(phrase for phrase in NOTICES if phrase.startswith(("permission", "redistribution", "free and")))
 #: The tag that precedes a licence expression.
 TAG = "spdx license identifier"
 
 #: How freely a text under a licence may be reused, 0 to 1.
-REUSE = {"cc0": 1.0, "mit": 1.0, "apache": 1.0, "bsd": 1.0, "isc": 1.0, "cc-by": 0.9, "mpl": 0.7,
+REUSE = {"cc0": 1.0, "mit": 1.0, "apache": 1.0, "bsd": 1.0, "isc": 1.0, "unlicense": 1.0,
+         "cc-by": 0.9, "mpl": 0.7,
          "cc-by-sa": 0.6, "lgpl": 0.6, "gpl": 0.4, "agpl": 0.3, "cc-by-nc": 0.2,
          "cc-by-nc-nd": 0.1, "reserved": 0.0}
 _UNKNOWN = 0.3
@@ -118,10 +127,14 @@ def scan(raw: bytes, automaton: ahocorasick.Automaton) -> dict:
     labels: set[str] = set()
     grades: list[float] = []
     tagged = False
-    for end, phrase in automaton.iter(line):
+    found = list(automaton.iter(line))
+    granted = any(phrase in _GRANTS for _, phrase in found)
+    for end, phrase in found:
         if phrase == TAG:
             tagged = True
             continue
+        if granted and phrase == _RESERVED:
+            continue
         label = PHRASES.get(phrase) or NOTICES[phrase]
         labels.add(label)
         grades.append(REUSE[label])

@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from bisect import bisect_left, insort
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm import boosted_trees
 from tidewater.llm.boosted_trees import BoostedTrees
+from tidewater.llm.text import utf8
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -232,18 +234,30 @@ def find_spans(text: str, model: SpanModel) -> tuple[list[Span], list[Span]]:
         return strict, strict
     p = model.trees.probability(np.array([span_features(text, s) for s in proposals]))
     chosen: list[Span] = []
-    taken = sorted((s.start, s.end) for s in strict)
+    taken = _merged(strict)
     for i in np.argsort(-p, kind="stable"):
         span = proposals[i]
         if p[i] >= model.thresholds[span.kind] and _free(taken, span):
-            taken.append((span.start, span.end))
-            taken.sort()
+            insort(taken, (span.start, span.end))
             chosen.append(span)
     return strict, in_order(strict + chosen)
 
 
+def _merged(spans: list[Span]) -> list[tuple[int, int]]:
+    """The places that the spans cover, in order and without overlaps."""
+    places: list[tuple[int, int]] = []
+    for start, end in sorted((s.start, s.end) for s in spans):
+        if places and start < places[-1][1]:
+            places[-1] = places[-1][0], max(end, places[-1][1])
+        else:
+            places.append((start, end))
+    return places
+
+
 def _free(taken: list[tuple[int, int]], span: Span) -> bool:
-    return all(end <= span.start or start >= span.end for start, end in taken)
+    """Whether the span overlaps none of the places, which are in order."""
+    after = bisect_left(taken, (span.end,))
+    return after == 0 or taken[after - 1][1] <= span.start
 
 
 def as_text(spans: list[Span]) -> str:
@@ -268,7 +282,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ``spans`` (all selected spans).
 
     ``with_text`` adds ``redacted``.  Missing texts count as empty and have no
-    spans.  Other columns are not read.
+    spans; bytes that are not UTF-8 are read as replacement characters.  Other columns are not read.
     """
     model = model or fit_span_model()
     names = [id_col, *(f"n_{k}" for k in KINDS), "base_sha256", "spans", *["redacted"] * with_text]
@@ -278,7 +292,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             counts: list[list[int]] = [[] for _ in KINDS]
             digests, found, redacted = [], [], []
             for value in batch.column(1):
-                text = value.as_py()
+                text = value.as_py().decode("utf-8", "replace")
                 strict, spans = find_spans(text, model)
                 for kind, column in zip(KINDS, counts):
                     column.append(sum(s.kind == kind for s in strict))
@@ -293,5 +307,5 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     kind = docs.schema[id_col].dataType.simpleString()
     schema = ", ".join([f"`{id_col}` {kind}", *(f"n_{k} long" for k in KINDS),
                         *(f"{n} string" for n in names[5:])])
-    return docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("_text")) \
+    return docs.select(F.col(id_col), utf8(text_col).alias("_text")) \
                .mapInArrow(run, schema)

@@ -97,24 +97,29 @@ def write_archives(pages: DataFrame, folder: str, date: str, id_col: str = "page
 
 # Reading ---------------------------------------------------------------------
 
-def _inflate(data: memoryview, start: int) -> tuple[bytes, int] | None:
-    """Content and end of the gzip member at ``start``, or None if its checksum,
-    length or format is wrong."""
-    stream, parts, position = zlib.decompressobj(31), [], start
-    try:
-        while not stream.eof:
-            if position >= len(data):
-                return None
-            parts.append(stream.decompress(data[position:position + _CHUNK]))
-            position += _CHUNK
-    except zlib.error:
-        return None
+def _inflate(data: memoryview, start: int) -> tuple[bytes, int | None]:
+    """Content and end of the gzip member at ``start``.
+
+    The end is None if the member is cut off, or its checksum, length or format is
+    wrong; the content is then all that comes out before that.  After an error, the
+    last bytes are read again in ever smaller pieces to get as near to it as possible.
+    """
+    stream, parts, position, step = zlib.decompressobj(31), [], start, _CHUNK
+    while not stream.eof:
+        if position >= len(data) or not step:
+            return b"".join(parts), None
+        before = stream.copy() if position > start else zlib.decompressobj(31)
+        try:
+            parts.append(stream.decompress(data[position:position + step]))
+            position += step
+        except zlib.error:
+            stream, step = before, step // 16
     return b"".join(parts), min(position, len(data)) - len(stream.unused_data)
 
 
-def _parse(data: bytes, start: int) -> tuple[dict, int] | None:
+def _parse(data: bytes, start: int, doubtful: bool) -> tuple[dict, int] | None:
     """The record at ``start`` and its end, or None if it is incomplete or its
-    block does not match its digest."""
+    block does not match its digest.  Records in ``doubtful`` data need a digest."""
     if not _VERSION.match(data, start):
         return None
     head_end = data.find(_END, start)
@@ -130,37 +135,40 @@ def _parse(data: bytes, start: int) -> tuple[dict, int] | None:
     block_start = head_end + len(_END)
     end = block_start + int(length)
     block = data[block_start:end]
-    if data[end:end + 4] != _END or headers.get("warc-block-digest", _sha1(block)) != _sha1(block):
+    if data[end:end + 4] != _END or headers.get("warc-block-digest", "" if doubtful else _sha1(block)) != _sha1(block):
         return None
     return {"headers": headers, "block": block}, end + 4
 
 
-def salvage(data: bytes) -> Iterator[tuple[int, int, dict | None]]:
+def salvage(data: bytes, doubtful: bool = False) -> Iterator[tuple[int, int, dict | None]]:
     """``start, end, record`` of everything in an archive, compressed or plain;
     the record is None for a gap.
 
-    Offsets of records inside a gzip member are those of the member.
+    Offsets of records inside a gzip member are those of the member.  A damaged
+    member is a gap, and its complete records that match their digest are returned
+    besides.  ``doubtful`` data comes from such a member.
     """
     view, position, gap = memoryview(data), 0, None
     candidate = re.compile(re.escape(_MEMBER) + rb"|" + _VERSION.pattern)
     while position < len(data):
         found: list[tuple[int, int, dict | None]] = []
-        end = None
+        content, end = b"", None
         if data[position:position + 3] == _MEMBER:
-            member = _inflate(view, position)
-            if member:
-                content, end = member
+            content, end = _inflate(view, position)
+            if end is not None:
                 # Plain records within; their own gaps count for the whole member.
-                found = [(position, end, record) for _, _, record in salvage(content)]
+                found = [(position, end, record) for _, _, record in salvage(content, doubtful)]
         else:
-            record = _parse(data, position)
+            record = _parse(data, position, doubtful)
             if record:
                 end = record[1]
                 found = [(position, end, record[0])]
         if end is None:
             gap = position if gap is None else gap
             following = candidate.search(data, position + 1)
-            position = following.start() if following else len(data)
+            end = following.start() if following else len(data)
+            yield from ((position, end, record) for _, _, record in salvage(content, True) if record)
+            position = end
             continue
         if gap is not None:
             yield gap, position, None
