@@ -108,12 +108,12 @@ def _inflate(data: memoryview, start: int) -> tuple[bytes, int | None]:
     while not stream.eof:
         if position >= len(data) or not step:
             return b"".join(parts), None
-        before = stream.copy() if position > start else zlib.decompressobj(31)
+        before = stream.copy() if position > start else None
         try:
             parts.append(stream.decompress(data[position:position + step]))
             position += step
         except zlib.error:
-            stream, step = before, step // 16
+            stream, step = before or zlib.decompressobj(31), step // 16
     return b"".join(parts), min(position, len(data)) - len(stream.unused_data)
 
 
