@@ -280,6 +280,18 @@ def test_quality_is_learnt_among_missing_texts(spark):
     assert max(model.score(bad().encode()) for _ in range(50)) < 0.5
 
 
+def test_common_words_come_from_all_texts(spark):
+    long = "extraordinarily" * 3
+    texts = [f"own{i}" + " often" * (i % 100 == 0) + " seldom" * (i % 100 == 1 and i > 1) + f" {long}" * (i % 50 == 2)
+             for i in range(6000)]
+    docs = crowded(spark, texts, 100)
+    found, size = quality.different_texts(docs)
+    assert size == 6001
+    texts += ["hot text"]
+    held = {w: sum(w in t.split() for t in texts) for w in ("often", "seldom", long, "hot")}
+    assert quality.common_words(found, size) == {w.encode() for w, n in held.items() if n >= 0.01 * size} == {long.encode()}
+
+
 def test_languages_against_labels(spark, odd):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs, pages = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "pages"))

@@ -8,6 +8,7 @@ posterior labels train a linear scorer on hashed character patterns.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -17,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.text import fold, has_words, sampled_texts, utf8
+from tidewater import session
+from tidewater.llm.text import fold, has_words, utf8
 
 ABSTAIN, GOOD, BAD = 0, 1, 2
 LABELLERS = 8
@@ -27,9 +29,8 @@ EXTRA = 4
 _SYMBOLS = b"!#$%&*+/<=>@[\\]^_`{|}~"
 _UPPER = bytes(range(65, 91))
 _LETTERS = _UPPER + bytes(range(97, 123))
-#: Texts from which common words are learnt, and the share of them that holds such
-#: a word.
-COMMON_SAMPLE, COMMON_SHARE = 4000, 0.01
+#: The share of all texts that holds a common word.
+COMMON_SHARE = 0.01
 
 
 # Symbols as "#", white space as " ", all else as "a".
@@ -55,19 +56,31 @@ def _repeats(raw: bytes, words: list[bytes]) -> tuple[float, float]:
     return again, max(0.0, 1 - 5 * float(np.mean(fresh))) if len(words) >= 20 else 0.0
 
 
-def common_words(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> frozenset[bytes]:
-    """Words that many texts hold, whatever their languages: at most 100 per text of
-    a bounded sample, so few enough to be sent to every task."""
+def different_texts(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> tuple[DataFrame, int]:
+    """``hash, copies, raw`` for every text with words, and the number of these rows.
+    Rows with equal id and text are one row here, with their number as ``copies``."""
+    texts = docs.where(has_words(text_col)).select(
+        F.xxhash64(id_col, text_col).alias("hash"), F.lit(1).cast("long").alias("copies"), utf8(text_col).alias("raw"))
+    size = texts.groupBy("hash").count().agg(F.count("*").alias("texts"), F.max("count").alias("copies")).first()
+    if (size["copies"] or 0) > 1:  # else the texts need not be shuffled
+        texts = texts.groupBy("hash").agg(F.sum("copies").alias("copies"), F.first("raw").alias("raw"))
+    return texts, size["texts"]
+
+
+def common_words(texts: DataFrame, size: int) -> frozenset[bytes]:
+    """Words that at least one in a hundred of all ``size`` texts in ``raw`` holds,
+    whatever their languages.  Together they are at most 100 times as long as the mean
+    text, so few enough to be sent to every task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            held = Counter()
             for raw in batch.column(0):
-                words = sorted(set(fold(raw.as_py()).split()), key=len)[:2000]
-                yield pa.RecordBatch.from_arrays([pa.array([w for w in words if len(w) <= 24], pa.binary())], names=["word"])
+                held.update(set(fold(raw.as_py()).split()))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(held), pa.binary()), pa.array(list(held.values()), pa.int64())], names=["word", "n"])
 
-    texts = sampled_texts(docs, COMMON_SAMPLE, id_col, text_col).select("raw").persist()
-    least = max(3.0, COMMON_SHARE * texts.count())
-    found = texts.mapInArrow(run, "word binary").groupBy("word").count().where(F.col("count") >= least).collect()
-    texts.unpersist()
+    found = texts.select("raw").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")) \
+        .where(F.col("n") >= max(3.0, COMMON_SHARE * size)).select("word").collect()
     return frozenset(bytes(r["word"]) for r in found)
 
 
@@ -169,39 +182,101 @@ def fit_linear(x: np.ndarray, y: np.ndarray, steps: int = 300, rate: float = 4.0
     return weights
 
 
-def _over_texts(raws: DataFrame, make: Callable[[bytes], bytes]) -> DataFrame:
-    """``value`` per row of ``raws``, which holds only texts as bytes."""
+def _noted(texts: DataFrame, common: frozenset[bytes], buckets: int) -> DataFrame:
+    """``hash, copies, votes, features`` of every text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            raws = batch.column(2).to_pylist()
             yield pa.RecordBatch.from_arrays(
-                [pa.array([make(raw.as_py()) for raw in batch.column(0)], pa.binary())], names=["value"])
+                [batch.column(0), batch.column(1), pa.array([bytes(votes(raw, common)) for raw in raws], pa.binary()),
+                 pa.array([features(raw, buckets).tobytes() for raw in raws], pa.binary())],
+                names=["hash", "copies", "votes", "features"])
+
+    return texts.select("hash", "copies", "raw").mapInArrow(run, "hash long, copies long, votes binary, features binary")
 
-    return raws.mapInArrow(run, "value binary")
+
+def _slopes(noted: DataFrame, posterior: dict[bytes, float], weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The log-likelihood of the soft labels of all texts, its gradient and its
+    curvature.  Each task adds up its texts; the sums are added by rows of the
+    curvature, of which only the half from the diagonal on is sent."""
+    n, w = len(weights), weights.astype(np.float32)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slope, bend = np.zeros(n + 1), np.zeros((n, n), np.float32)
+        for whole in batches:
+            for start in range(0, len(whole), 2000):
+                batch = whole.slice(start, 2000)
+                x = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.float32).reshape(-1, n)
+                y = np.array([posterior[v] for v in batch.column(0).to_pylist()], np.float32)
+                margin = x @ w
+                p = 1 / (1 + np.exp(-margin))
+                slope += *((y - p) @ x), float(np.sum(y * margin - np.logaddexp(0, margin), dtype=float))
+                x = x * np.sqrt(p * (1 - p))[:, None]
+                bend += x.T @ x
+        sums = [slope.astype(np.float32).tobytes(), *(bend[i, i:].tobytes() for i in range(n))]
+        yield pa.RecordBatch.from_arrays([pa.array(range(n + 1), pa.int32()), pa.array(sums, pa.binary())],
+                                         names=["place", "sums"])
+
+    def add(rows: pa.Table) -> pa.Table:
+        total = np.sum([np.frombuffer(v, np.float32) for v in rows["sums"].to_pylist()], axis=0, dtype=float)
+        return pa.table({"place": rows["place"][:1], "sums": pa.array([total.tobytes()], pa.binary())})
+
+    schema = "place int, sums binary"
+    sums = {r["place"]: np.frombuffer(r["sums"]) for r in noted.select("votes", "features").mapInArrow(run, schema)
+            .groupBy("place").applyInArrow(add, schema).collect()}
+    bend = np.zeros((n, n))
+    for i in range(n):
+        bend[i, i:] = bend[i:, i] = sums[i + 1]
+    return sums[0][-1], sums[0][:-1], bend
+
+
+def _fit_to_all(noted: DataFrame, size: int, posterior: dict[bytes, float], weights: np.ndarray,
+                decay: float = 1e-4, steps: int = 30) -> np.ndarray:
+    """The logistic regression of :func:`fit_linear` on all texts, by Newton's method
+    from ``weights``; a step that makes the fit worse is halved."""
+    best, held, move = -np.inf, weights, np.zeros(len(weights))
+    for _ in range(steps):
+        value, slope, bend = _slopes(noted, posterior, held + move)
+        value = value / size - decay / 2 * np.sum((held + move) ** 2)
+        if value < best - 1e-5:
+            move = move / 2
+            continue
+        best, held = value, held + move
+        slope = slope / size - decay * held
+        move = np.linalg.solve(bend / size + decay * np.eye(len(held)), slope)
+        if slope @ move < 1e-5:
+            return held + move
+    return held
 
 
 def fit_quality_model(docs: DataFrame, text_col: str = "text", sample: int = 4000,
                       buckets: int = 1024, id_col: str = "doc_id") -> QualityModel:
     """Labeller accuracies from the votes on all texts with words, and a scorer
-    trained on about ``sample`` of them, chosen by a hash of id and text.
+    trained on all of them.
 
-    The driver receives one row per vote pattern (at most 3^8) and the sample's
-    features.
+    About ``sample`` texts, chosen by a hash of id and text, only give the weights
+    from which training starts.  The driver receives one row per vote pattern (at most
+    3^8), the features of these texts, and sums over all texts.
     """
-    common = common_words(docs, text_col, id_col)
-    voted = _over_texts(docs.where(has_words(text_col)).select(utf8(text_col)), lambda raw: bytes(votes(raw, common))) \
-        .groupBy("value").count().collect()
-    if not voted:
+    spark = docs.sparkSession
+    texts, size = different_texts(docs, text_col, id_col)
+    if not size:
         return QualityModel(np.zeros(buckets + EXTRA), buckets, np.zeros(LABELLERS))
-    patterns = np.array([list(r["value"]) for r in voted])
-    counts = np.array([r["count"] for r in voted], float)
-    good, accuracies = estimate(patterns, counts)
-    posterior = {bytes(r["value"]): p for r, p in zip(voted, good.tolist())}
-
-    rows = _over_texts(sampled_texts(docs, sample, id_col, text_col).select("raw"),
-                       lambda raw: bytes(votes(raw, common)) + features(raw, buckets).tobytes()).collect()
-    x = np.array([np.frombuffer(r["value"], np.float32, offset=LABELLERS) for r in rows])
-    y = np.array([posterior[bytes(r["value"][:LABELLERS])] for r in rows])
-    return QualityModel(fit_linear(x, y), buckets, accuracies)
+    folder = session.run_folder(spark, "text-features")
+    _noted(texts, common_words(texts, size), buckets).write.parquet(folder)
+    noted = spark.read.parquet(folder)
+    voted = noted.groupBy("votes").agg(F.sum("copies").alias("n")).collect()
+    good, accuracies = estimate(np.array([list(r["votes"]) for r in voted]), np.array([r["n"] for r in voted], float))
+    posterior = {bytes(r["votes"]): p for r, p in zip(voted, good.tolist())}
+
+    place = F.shiftrightunsigned("hash", 11) / float(1 << 53)
+    # Few texts get some room to be taken whole.
+    rows = noted.where(place < 1.2 * sample / size).select("votes", "features").collect()
+    start = np.zeros(buckets + EXTRA)
+    if rows:
+        start = fit_linear(np.array([np.frombuffer(r["features"], np.float32) for r in rows]),
+                           np.array([posterior[bytes(r["votes"])] for r in rows]))
+    return QualityModel(_fit_to_all(noted, size, posterior, start), buckets, accuracies)
 
 
 def quality_score(model: QualityModel, text_col: str = "text") -> Column:
