@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import time
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from tidewater.operators.aggregates import equal_width_histogram, exact_percenti
 from tidewater.operators.graph import shortest_distances
 from tidewater.operators.history import apply_changes, scd2_history, snapshot_diff
 from tidewater.operators.joins import asof_join
+from tidewater.plans.orders import trailing_sums
 
 UTC = dt.timezone.utc
 
@@ -115,3 +117,16 @@ def test_histogram_has_every_bin(spark):
     assert len(got) == 22
     assert (got[0], got[1], got[2], got[20], got[21]) == (1, 2, 1, 1, 1)
     assert sum(got.values()) == 6
+
+
+def test_trailing_sums_with_ties_and_a_busy_key(spark):
+    r = random.Random(4)
+    rows = [(k, t(0) + dt.timedelta(hours=12 * r.randrange(20)), r.randrange(100)) for k in (1, 2, None) for _ in range(30)]
+    got = trailing_sums(spark.createDataFrame(rows, "k long, at timestamp, v long"), "k", "at", "v", 2, "s")
+    want = [(k, at, v, sum(w for j, b, w in rows if j == k and at - dt.timedelta(days=2) < b <= at)) for k, at, v in rows]
+    assert sorted((str(g.k), g.at.timestamp(), g.v, g.s) for g in got.collect()) \
+        == sorted((str(k), at.timestamp(), v, s) for k, at, v, s in want)
+    busy = spark.range(200_000).select(F.lit(1).alias("k"), F.timestamp_seconds("id").alias("at"), F.lit(1).alias("v"))
+    start = time.perf_counter()
+    assert trailing_sums(busy, "k", "at", "v", 2, "s").agg(F.max("s")).first()[0] == 2 * 86_400
+    assert time.perf_counter() - start < 30

@@ -176,20 +176,36 @@ def paid_orders(spark: SparkSession, base: str) -> DataFrame:
         & F.col("pay_amount").isNotNull())
 
 
+def trailing_sums(rows: DataFrame, key: str, time: str, amount: str, days: int, out: str) -> DataFrame:
+    """Adds ``out``: the sum of ``amount`` over the key's rows of the last ``days`` days,
+    those at the same time included and those exactly ``days`` days old not.
+
+    Every amount enters a running sum at its time and leaves it ``days`` days later,
+    so a key with many rows takes time in proportion to them; a sliding window would
+    add up all its rows again for each row.
+    """
+    at, value = F.unix_micros(time), F.col(amount)
+    moves = F.array(F.struct(at.alias("at"), value.alias("change"), F.lit(True).alias("enters")),
+                    F.struct((at + F.lit(days * 86_400_000_000)).alias("at"), (-value).alias("change"),
+                             F.lit(False).alias("enters")))
+    so_far = Window.partitionBy(key).orderBy("_move.at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (rows.withColumn("_move", F.explode(moves))
+                .withColumn(out, F.sum("_move.change").over(so_far))
+                .where("_move.enters").drop("_move"))
+
+
 def member_running_spend(spark: SparkSession, base: str) -> DataFrame:
     session.configure(spark)
-    p = paid_orders(spark, base)
+    p = trailing_sums(paid_orders(spark, base).select("order_id", "member_id", "paid_at", "pay_amount"),
+                      "member_id", "paid_at", "pay_amount", 30, "pay_30d")
     w = Window.partitionBy("member_id").orderBy("paid_at", "order_id")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     last3 = w.rowsBetween(-2, Window.currentRow)
-    micros = F.unix_micros("paid_at")
-    trailing = (Window.partitionBy("member_id").orderBy(micros)
-                .rangeBetween(-30 * 86_400_000_000 + 1, 0))
     return p.select(
         "order_id", "member_id", "paid_at",
         F.sum("pay_amount").over(running).cast(MONEY_SUM).alias("running_pay"),
         F.avg(F.col("pay_amount").cast("double")).over(last3).alias("moving_avg_3"),
-        F.sum("pay_amount").over(trailing).cast(MONEY_SUM).alias("pay_30d"))
+        F.col("pay_30d").cast(MONEY_SUM).alias("pay_30d"))
 
 
 def repurchase_intervals(spark: SparkSession, base: str) -> DataFrame:
