@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.aggregates import equal_width_histogram, exact_percentiles, value_ranks
+from tidewater.operators.aggregates import (bitmap_sets, bitmap_union_count, equal_width_histogram,
+                                            exact_percentiles, value_ranks)
 from tidewater.operators.graph import shortest_distances
 from tidewater.operators.history import apply_changes, scd2_history, snapshot_diff
 from tidewater.operators.joins import asof_join
@@ -119,6 +120,16 @@ def test_histogram_has_every_bin(spark):
     assert sum(got.values()) == 6
 
 
+def test_bitmaps_of_scattered_ids_stay_small(spark):
+    r = random.Random(3)
+    rows = [(day, i) for day in range(4) for i in r.sample([-64, -1, 0, 63, 64, *range(10**10, 10**10 + 10**8, 10**6)], 50)]
+    df = spark.createDataFrame(rows + rows[:9] + [(1, None)], "day int, id long")
+    sets = bitmap_sets(df, ["day"], "id")
+    assert dict(sets.dtypes)["bitmap"] == "bigint" and sets.count() <= len(rows)
+    halves = bitmap_union_count(sets.withColumn("half", F.col("day") % 2), ["half"])
+    assert {h.half: h.n for h in halves.collect()} == {h: len({i for d, i in rows if d % 2 == h}) for h in (0, 1)}
+
+
 def test_trailing_sums_with_ties_and_a_busy_key(spark):
     r = random.Random(4)
     rows = [(k, t(0) + dt.timedelta(hours=12 * r.randrange(20)), r.randrange(100)) for k in (1, 2, None) for _ in range(30)]
