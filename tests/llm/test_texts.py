@@ -292,6 +292,13 @@ def test_common_words_come_from_all_texts(spark):
     assert quality.common_words(found, size) == {w.encode() for w, n in held.items() if n >= 0.01 * size} == {long.encode()}
 
 
+def test_scorer_learns_from_all_texts_whatever_the_sample(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    raws = [(r["text"] or "").encode() for r in docs.select("text").limit(300).collect()]
+    few, many = (quality.fit_quality_model(docs, sample=n) for n in (300, 600))
+    assert max(abs(few.score(raw) - many.score(raw)) for raw in raws) < 0.02
+
+
 def test_languages_against_labels(spark, odd):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs, pages = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "pages"))
