@@ -332,6 +332,19 @@ def test_topics_are_found_among_missing_texts(spark):
     assert sum(map(len, nearest)) == len(set().union(*nearest))
 
 
+def test_topics_are_the_means_of_all_their_texts(spark):
+    r = random.Random(4)
+    subjects = [WORDS[i::4] for i in range(4)]
+    texts = [" ".join(r.choice(subjects[i % 4]) for _ in range(12)) for i in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    centres = mixing.fit_topics(docs, topics=4, sample=60)
+    profiles = np.array([mixing.word_profile(t.encode())[0] for t in texts])
+    nearest = (profiles @ centres.T).argmax(axis=1)
+    for k, centre in enumerate(centres):
+        total = profiles[nearest == k].sum(axis=0)
+        assert np.abs(total / np.linalg.norm(total) - centre).max() < 5e-3
+
+
 def test_mixture_meets_its_targets(spark, odd):
     r = random.Random(2)
     rows = [(s, lang, topic, r.randint(50, 150) * (30 if s == "big" else 1))

@@ -7,6 +7,7 @@ sampling probabilities.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater import session
-from tidewater.llm.text import sampled_texts, utf8, word_hashes
+from tidewater.llm.text import different_texts, utf8, word_hashes
 
 _TAG = "_mix_tag"
 _KEYS = ("_mix_source", "_mix_lang", "_mix_topic")
@@ -54,18 +55,51 @@ def word_profile(raw: bytes, buckets: int = 512) -> tuple[np.ndarray, int]:
     return profile / max(1e-9, float(np.linalg.norm(profile))), len(words)
 
 
+def _regrouped(profiles: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """The mean direction of all ``profiles`` nearest to each centre; a centre without
+    any stays."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(centres.shape)
+        for batch in batches:
+            x = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.float16) \
+                  .reshape(-1, centres.shape[1]).astype(np.float32)
+            own = np.eye(len(centres))[(x @ centres.T).argmax(axis=1)]
+            sums += own.T @ x.astype(float)
+        yield pa.RecordBatch.from_arrays([pa.array(range(sums.size), pa.int32()), pa.array(sums.ravel())],
+                                         names=["place", "total"])
+
+    # Half-precision values add up exactly in double precision, in any order.
+    sums = np.zeros(centres.size)
+    for r in profiles.select("p").mapInArrow(run, "place int, total double") \
+                     .groupBy("place").agg(F.sum("total").alias("total")).collect():
+        sums[r["place"]] = r["total"]
+    sums = sums.reshape(centres.shape)
+    length = np.linalg.norm(sums, axis=1, keepdims=True)
+    return np.where(length > 0, sums / np.maximum(length, 1e-9), centres).astype(np.float32)
+
+
 def fit_topics(docs: DataFrame, text_col: str = "text", topics: int = 8, sample: int = 4000,
                rounds: int = 20, id_col: str = "doc_id") -> np.ndarray:
-    """Centres of ``topics`` groups of word profiles, fitted on about ``sample``
-    texts with words, chosen by a hash of id and text."""
+    """Centres of ``topics`` groups of word profiles, fitted on all texts with words.
+    Rows with equal id and text count as one.
+
+    About ``sample`` texts, chosen by a hash of id and text, only give the centres
+    from which fitting starts.
+    """
     def profiles(texts: pa.Array) -> pa.Array:
         return pa.array([word_profile(t.as_py())[0].astype(np.float16).tobytes() for t in texts],
                         pa.binary())
 
-    rows = sampled_texts(docs, sample, id_col, text_col) \
-        .select("hash", F.arrow_udf(profiles, "binary")("raw").alias("p")).collect()
-    if not rows:
+    spark = docs.sparkSession
+    texts, size = different_texts(docs, text_col, id_col)
+    if not size:
         return np.zeros((topics, 512), np.float32)
+    folder = session.run_folder(spark, "word-profiles")
+    texts.select("hash", F.arrow_udf(profiles, "binary")("raw").alias("p")).write.parquet(folder)
+    profiled = spark.read.parquet(folder)
+    place = F.shiftrightunsigned("hash", 11) / float(1 << 53)
+    # Few texts get some room to be taken whole.
+    rows = profiled.where(place < 1.2 * sample / size).collect()
     x = np.array([np.frombuffer(r["p"], np.float16) for r in sorted(rows, key=lambda r: r["hash"])],
                  np.float32)
     centres = x[np.linspace(0, len(x) - 1, topics).astype(int)].copy()
@@ -75,6 +109,10 @@ def fit_topics(docs: DataFrame, text_col: str = "text", topics: int = 8, sample:
             own = x[nearest == k].sum(axis=0)
             length = np.linalg.norm(own)
             centres[k] = own / length if length else centres[k]
+    for _ in range(rounds):
+        before, centres = centres, _regrouped(profiled, centres)
+        if np.abs(centres - before).max() < 5e-3:
+            break
     return centres
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater import session
-from tidewater.llm.text import fold, has_words, utf8
+from tidewater.llm.text import different_texts, fold, utf8
 
 ABSTAIN, GOOD, BAD = 0, 1, 2
 LABELLERS = 8
@@ -56,17 +56,6 @@ def _repeats(raw: bytes, words: list[bytes]) -> tuple[float, float]:
     return again, max(0.0, 1 - 5 * float(np.mean(fresh))) if len(words) >= 20 else 0.0
 
 
-def different_texts(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> tuple[DataFrame, int]:
-    """``hash, copies, raw`` for every text with words, and the number of these rows.
-    Rows with equal id and text are one row here, with their number as ``copies``."""
-    texts = docs.where(has_words(text_col)).select(
-        F.xxhash64(id_col, text_col).alias("hash"), F.lit(1).cast("long").alias("copies"), utf8(text_col).alias("raw"))
-    size = texts.groupBy("hash").count().agg(F.count("*").alias("texts"), F.max("count").alias("copies")).first()
-    if (size["copies"] or 0) > 1:  # else the texts need not be shuffled
-        texts = texts.groupBy("hash").agg(F.sum("copies").alias("copies"), F.first("raw").alias("raw"))
-    return texts, size["texts"]
-
-
 def common_words(texts: DataFrame, size: int) -> frozenset[bytes]:
     """Words that at least one in a hundred of all ``size`` texts in ``raw`` holds,
     whatever their languages.  Together they are at most 100 times as long as the mean
