@@ -516,6 +516,27 @@ def test_rows_delivered_twice_leave_one(spark):
     assert got == [(0, "g"), (0, "h"), (1, "a"), (3, "c"), (3, "d"), (4, "e"), (5, "f")]
 
 
+def test_texts_without_copies_are_not_shuffled(spark):
+    texts = [" ".join(f"w{i}x{j}" for j in range(30)) for i in range(200)]
+    docs = spark.createDataFrame([*enumerate(texts), (200, texts[7])], "doc_id long, text string").coalesce(1)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        got = [r["doc_id"] for r in jaccard_join.one_per_class(docs).collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(got) == list(range(200))
+    assert [i for i in got if i != 7] == [i for i in range(200) if i != 7]  # a shuffle would deal them anew
+
+
+def test_a_full_bitmap_of_ids_loses_no_row(spark):
+    docs, ids = spark.range(1000).toDF("doc_id"), spark.range(0, 1000, 10).toDF("doc_id")
+    for bits in (64, 1 << 25):
+        some, others = (({r["doc_id"] for r in part.collect()}) for part in jaccard_join._split(docs, "doc_id", ids, bits))
+        assert some | others == set(range(1000)) and not some & others and some >= set(range(0, 1000, 10))
+    assert len(some) < 110
+
+
 def test_boosted_trees_learn_an_interaction():
     r = np.random.default_rng(1)
     x = r.random((2000, 4))

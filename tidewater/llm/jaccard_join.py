@@ -199,6 +199,23 @@ def _compared(members: DataFrame, settings: Settings) -> DataFrame:
     return dealt.mapInArrow(run, "node long, links long, root long")
 
 
+def _split(rows: DataFrame, id_col: str, ids: DataFrame, bits: int = 1 << 25) -> tuple[DataFrame, DataFrame]:
+    """Those of ``rows`` whose id may be among ``ids`` (a column of the same name and
+    type), and those whose id surely is not.
+
+    Every task receives a bitmap of the hashed ids, so that only the texts of the first
+    part need a shuffle.  The bitmap has a fixed largest size: the more ids, the more
+    other rows land in the first part, which the caller joins with the ids themselves.
+    """
+    place = F.pmod(F.xxhash64(id_col), F.lit(bits))
+    word, bit = F.shiftright(place, 6), place.bitwiseAND(F.lit(63)).cast("int")
+    held = ids.select(word.alias("_word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("_bits")) \
+              .groupBy("_word").agg(F.bit_or("_bits").alias("_bits"))
+    marked = rows.join(F.broadcast(held), word == F.col("_word"), "left")
+    found = F.coalesce(F.getbit("_bits", bit), F.lit(0)) == 1
+    return marked.where(found).drop("_word", "_bits"), marked.where(~found).drop("_word", "_bits")
+
+
 def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   settings: Settings = Settings()) -> DataFrame:
     """One row per row of ``docs``: ``<id_col>, class_id, n_links``.
@@ -239,8 +256,8 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     sizes = written(clusters.groupBy("cluster").count(), "sizes")
     members = (clusters.join(sizes, "cluster").join(texts.select("node", "weight"), "node")
                        .withColumn("blocks", F.ceil(F.col("count") / settings.block)))
-    members = docs.select(F.col(id_col).cast("long").alias("node"), utf8(text_col).alias("raw")) \
-                  .join(members, "node")
+    raws = docs.select(F.col(id_col).cast("long").alias("node"), utf8(text_col).alias("raw"))
+    members = _split(raws, "node", clusters.select("node"))[0].join(members, "node")
     links = written(_compared(members, settings), "links")
     classes = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")),
                                    f"{folder}/classes")
@@ -266,14 +283,19 @@ def one_per_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     spark = docs.sparkSession
     folder = session.run_folder(spark, "one-per-class")
-    similar_texts(docs, id_col, text_col, settings).select(F.col(id_col).alias("id"), "class_id") \
-        .write.parquet(f"{folder}/classes")
-    classes = spark.read.parquet(f"{folder}/classes")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    classes = written(similar_texts(docs, id_col, text_col, settings)
+                      .select(F.col(id_col).alias("id"), "class_id"), "classes")
     # Written first, so that Spark knows how few these usually are.
-    classes.groupBy("id").count().where("count > 1").select("id").write.parquet(f"{folder}/repeated")
-    repeated = spark.read.parquet(f"{folder}/repeated")
-    dropped = classes.groupBy("id").agg(F.bool_and(F.expr("id != class_id")).alias("gone")).where("gone")
-    kept = docs.join(dropped, docs[id_col] == dropped["id"], "left_anti")
-    again = docs[id_col].eqNullSafe(repeated["id"])
-    return kept.join(repeated, again, "left_anti").unionByName(
+    repeated = written(classes.groupBy("id").count().where("count > 1").select("id"), "repeated")
+    dropped = written(classes.groupBy("id").agg(F.bool_and(F.expr("id != class_id")).alias("gone"))
+                             .where("gone").select("id"), "dropped")
+    some, others = _split(docs, id_col, dropped.union(repeated).withColumnRenamed("id", id_col))
+    kept = some.join(dropped, some[id_col] == dropped["id"], "left_anti")
+    again = some[id_col].eqNullSafe(repeated["id"])
+    return others.unionByName(kept.join(repeated, again, "left_anti")).unionByName(
         kept.join(repeated, again, "left_semi").dropDuplicates([id_col, text_col]))
